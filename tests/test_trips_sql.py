@@ -1,0 +1,24 @@
+"""Trip derivation checked against its statement in SQL, on the sf0.01 tables."""
+
+import pytest
+
+from conftest import duck
+from frames import assert_same_rows
+from velotrace.plans import trip_jobs
+from velotrace.plans.sql_text import sql_for
+
+CASES = [
+    "trip_extraction",
+    "ping_deltas",
+    "gap_classification",
+    "ping_time_parse",
+    "energy_normalized",
+    "transform_weather",
+]
+
+
+@pytest.mark.parametrize("name", CASES)
+def test_matches_sql(spark, sf001, name):
+    got = getattr(trip_jobs, name)(spark, sf001).toPandas()
+    want = duck(sf001).execute(sql_for(name)).df()
+    assert_same_rows(got, want)
