@@ -6,4 +6,4 @@ SELECT DISTINCT src_file, src_line, sign, dd,
     ELSE 'width'
   END AS reason
 FROM scooter_pings
-WHERE NOT (src_file, src_line) IN (SELECT (src_file, src_line) FROM {_staged})
+WHERE (src_file, src_line) NOT IN (SELECT (src_file, src_line) FROM {_staged})
