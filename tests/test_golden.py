@@ -216,3 +216,21 @@ def test_visibility_sessions_brute_force(spark):
                     n += 1
             want.append((sign, start - T0, n))
     assert got == sorted(want)
+
+
+def test_shared_sign_is_split_by_plate_code(spark):
+    from velotrace.operators import devices
+
+    rows = []
+    for i in range(40):
+        code, lat = ("P1", 48.70) if i % 2 == 0 else ("P2", 48.80)
+        rows.append(("C", "DE", lat, 9.0, "m", "XX", code, 50, "E", None, None, None,
+                     T0 + 60 * i, "2021", "2021-03", "2021-03-01", None, "f", i))
+    rows.append(("C", "DE", 48.7001, 9.0, "m", "XX", None, 50, "E", None, None, None,
+                 T0 + 61, "2021", "2021-03", "2021-03-01", None, "f", 99))
+    df = spark.createDataFrame(rows, schemas.DELIVERED_PINGS_SCHEMA)
+    split = {r["src_line"]: r["device"] for r in devices.split_devices(df).collect()}
+    assert split[0] == "XX/P1" and split[1] == "XX/P2" and split[99] == "XX/P1"
+    summary = {r["device"]: r for r in devices.device_summary(df).collect()}
+    assert summary["XX/P1"]["pings"] == 21 and summary["XX/P1"]["fast_moves_share_device"] == 0
+    assert summary["XX/P2"]["fast_moves_share_shared"] > 0.9

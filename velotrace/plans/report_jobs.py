@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from velotrace.operators import approx, models, reports, spatial, staging
+from velotrace.operators import approx, devices, models, reports, spatial, staging
 from velotrace.plans.trip_jobs import all_trips, staged
 from velotrace.session import checkpoint_root
 from velotrace.sources import tables
@@ -209,3 +209,9 @@ def vehicle_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Robust anomaly score per vehicle from drain, cadence and move features."""
     checkpoint_root(spark)
     return models.vehicle_anomaly_scores(staged(spark, data_dir))
+
+
+def shared_sign_device_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Devices found behind shared factory signs, with their trips and move plausibility."""
+    checkpoint_root(spark)
+    return devices.device_summary(staged(spark, data_dir))
