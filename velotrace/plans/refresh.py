@@ -80,10 +80,11 @@ class Warehouse:
         )
         tables.create_if_absent(self.spark, self.path(LOG), LOG_SCHEMA, False)
 
-    def mark(self, table: str, days: list[str | None], event: str) -> None:
-        """Append 'start' before a table's days are rewritten and 'done' after."""
+    def mark(self, table: str | list[str], days: list[str | None], event: str) -> None:
+        """Append 'start' before tables' days are rewritten and 'done' after (one small write)."""
         at = time.time_ns()
-        rows = [(table, d, event, at) for d in days]
+        names = [table] if isinstance(table, str) else table
+        rows = [(t, d, event, at) for t in names for d in days]
         self.spark.createDataFrame(rows, LOG_SCHEMA).write.mode("append").parquet(self.path(LOG))
 
     def completed(self) -> list[tuple[str, str | None]]:
@@ -127,13 +128,13 @@ def refresh_days(
     wh.ensure()
     days = sorted(set(days))
 
-    for name in PER_DAY_ORDER:
-        wh.mark(name, days, "start")
-    for name in WHOLE_TABLES:
-        wh.mark(name, [None], "start")
+    wh.mark(PER_DAY_ORDER, days, "start")
+    wh.mark(WHOLE_TABLES, [None], "start")
 
     day_rows = delivered.where(F.col("dd").isin(days))
-    judged = staging.with_reason(day_rows).checkpoint()
+    # Read twice (quarantine and staging); a narrow scan and filter is cheaper to repeat than to
+    # materialise the whole day.
+    judged = staging.with_reason(day_rows)
     tables.replace_days(
         spark,
         judged.where(F.col("reason").isNotNull())
@@ -142,6 +143,7 @@ def refresh_days(
         wh.path("ping_quarantine"),
         schemas.PING_QUARANTINE_SCHEMA,
         days,
+        strict=False,
     )
     tables.replace_days(
         spark,
@@ -149,6 +151,7 @@ def refresh_days(
         wh.path("ping_staging"),
         schemas.PING_STAGING_SCHEMA,
         days,
+        strict=False,
     )
     wh.mark("ping_staging", days, "done")
     on_step("ping_staging", days)
@@ -167,6 +170,7 @@ def refresh_days(
         wh.path("trips_quarantine"),
         schemas.TRIP_QUARANTINE_SCHEMA,
         days,
+        strict=False,
     )
     tables.replace_days(
         spark,
@@ -174,6 +178,7 @@ def refresh_days(
         wh.path("trips_table"),
         schemas.TRIPS_SCHEMA,
         days,
+        strict=False,
     )
     wh.mark("trips_table", days, "done")
     on_step("trips_table", days)
@@ -195,6 +200,7 @@ def refresh_days(
         wh.path("trips_aggregate"),
         schemas.TRIPS_AGGREGATE_SCHEMA,
         days,
+        strict=False,
     )
     wh.mark("trips_aggregate", days, "done")
     on_step("trips_aggregate", days)
@@ -205,6 +211,7 @@ def refresh_days(
         wh.path("base_aggregate"),
         schemas.BASE_AGGREGATE_SCHEMA,
         days,
+        strict=False,
     )
     wh.mark("base_aggregate", days, "done")
     on_step("base_aggregate", days)

@@ -48,7 +48,9 @@ def load_ping_day(
             .options(**PING_CSV)
             .csv(ping_day_folder(files_root, day))
         )
-        tables.replace_days(spark, rows, staging_path, schemas.PING_STAGING_SCHEMA, [day])
+        tables.replace_days(
+            spark, rows, staging_path, schemas.PING_STAGING_SCHEMA, [day], strict=False
+        )
     return failures
 
 

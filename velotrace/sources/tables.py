@@ -89,31 +89,44 @@ def read_table(
     return df.select(*schema.names)
 
 
+def day_files(spark: SparkSession, path: str, day: str) -> set[str]:
+    """Names of the data files currently in one day's partition (a metadata listing)."""
+    fs, jpath = _fs(spark, os.path.join(path, f"dd={day}"))
+    if not fs.exists(jpath):
+        return set()
+    return {str(st.getPath().getName()) for st in fs.listStatus(jpath)}
+
+
 def replace_days(
     spark: SparkSession,
     df: DataFrame,
     path: str,
     schema: T.StructType,
     days: list[str],
+    strict: bool = True,
 ) -> None:
     """Replace the given days of a ``dd``-partitioned table with the rows of ``df``.
 
-    Rows of ``df`` must belong to the requested days; anything else is refused rather than
-    silently overwriting a day nobody asked for.  Days that now have no rows are overwritten
-    with an empty partition, since a dynamic overwrite alone would leave their old rows.
+    With ``strict`` a row of a day that was not requested is refused (one extra pass over
+    ``df``); callers that filtered ``df`` to the days already pass ``strict=False``, and any
+    such row is then left out of the write.  A dynamic overwrite replaces exactly the days that
+    received rows; a requested day whose partition still holds only its old files afterwards
+    received none, and is overwritten with an empty partition (found by listing, not by a
+    second pass over the data).
     """
     days = sorted(set(days))
     create_if_absent(spark, path, schema, partitioned=True)
     out = conform(df, schema)
-    # One small action: which days the rows belong to (one value per day present).
-    filled = {r["dd"] for r in out.select("dd").distinct().collect()}
-    stray = sorted(str(d) for d in filled - set(days))
-    if stray:
-        raise ValueError(f"rows for days that were not requested: {stray}")
+    if strict:
+        stray = out.where(~F.col("dd").isin(days)).select("dd").distinct().limit(20).collect()
+        if stray:
+            raise ValueError(f"rows for days that were not requested: {[r['dd'] for r in stray]}")
+    before = {d: day_files(spark, path, d) for d in days}
     # No repartition by day: a hot day would land in one task.  Each task writes its own
     # files per day instead.
     (
-        out.sortWithinPartitions("dd")
+        out.where(F.col("dd").isin(days))
+        .sortWithinPartitions("dd")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("dd")
@@ -121,7 +134,9 @@ def replace_days(
     )
     empty_schema = T.StructType([f for f in schema.fields if f.name != "dd"])
     for d in days:
-        if d not in filled and exists(spark, os.path.join(path, f"dd={d}")):
+        old = {f for f in before[d] if not f.startswith((".", "_"))}
+        now = {f for f in day_files(spark, path, d) if not f.startswith((".", "_"))}
+        if old and now == old:
             (
                 spark.createDataFrame([], empty_schema)
                 .write.mode("overwrite")
