@@ -202,3 +202,21 @@ def test_least_squares_matches_numpy():
     assert np.allclose([out.intercept, out.b_temperature, out.b_rain, out.b_humidity], beta)
     assert 0.9 < out.r2 <= 1
     assert _fit_city(pdf.head(4)).iloc[0].intercept is None
+
+
+def test_late_files_recompute_equals_full_rebuild(spark, sf0001):
+    pings = tables.read_delivered_pings(spark, sf0001)
+    wx = tables.read_weather_days(spark, sf0001)
+    last = pings.agg(F.max(refresh.file_day_of())).first()[0]
+    earlier = pings.where(refresh.file_day_of() < last)
+    incremental, full = new_dir(), new_dir()
+    refresh.refresh_days(
+        spark, earlier, wx, incremental, [r[0] for r in earlier.select("dd").distinct().collect()]
+    )
+    touched = refresh.recompute_late_days(spark, pings, wx, incremental, last).collect()
+    assert touched and all(r["new_rows"] > 0 for r in touched)
+    refresh.refresh_days(spark, pings, wx, full, [r[0] for r in pings.select("dd").distinct().collect()])
+    for name in schemas.TABLE_ORDER:
+        a = refresh.Warehouse(spark, incremental).read(name)
+        b = refresh.Warehouse(spark, full).read(name)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
