@@ -220,3 +220,28 @@ def test_late_files_recompute_equals_full_rebuild(spark, sf0001):
         a = refresh.Warehouse(spark, incremental).read(name)
         b = refresh.Warehouse(spark, full).read(name)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
+
+
+def test_path_template_and_positional_insert(spark):
+    from velotrace.sources import paths
+
+    assert paths.render(paths.DEFAULT_PING_TEMPLATE, "2021-03-01") == "2021/03/mobility-data-2021-03-01.csv"
+    root = new_dir()
+    for day in ("2021-03-01", "2021-03-02"):
+        rel = paths.render(paths.DEFAULT_PING_TEMPLATE, day)
+        os.makedirs(os.path.dirname(os.path.join(root, rel)), exist_ok=True)
+        with open(os.path.join(root, rel), "w", encoding="utf-8") as fh:
+            fh.write(HEADER + "\n" + GOOD.replace("2024-05-16", day).replace("2024-05", day[:7]).replace(",2024,", f",{day[:4]},") + "\n")
+    df = paths.read_daily_pings(spark, root, ["2021-03-01", "2021-03-02"])
+    assert sorted(r["dd"] for r in df.collect()) == ["2021-03-01", "2021-03-02"]
+    pos = tables.by_position(df.select([F.col(c).alias(f"c{i}") for i, c in enumerate(df.columns)]),
+                             schemas.PING_STAGING_SCHEMA)
+    assert pos.columns == schemas.PING_COLUMNS and pos.count() == 2
+
+
+def test_normalise_with_lower_bound(spark):
+    from velotrace.operators import trips
+
+    df = spark.createDataFrame([(10,), (55,), (100,)], "v int").withColumn("hi", F.lit(100))
+    got = [r[0] for r in df.select(trips.normalised("v", min_value=10, max_col="hi")).collect()]
+    assert got == [0.0, 50.0, 100.0]

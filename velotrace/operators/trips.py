@@ -18,6 +18,7 @@ latitude and longitude, so exact repeats follow their twin with zero differences
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -55,7 +56,7 @@ def with_deltas(
     pings: DataFrame,
     per_day: bool = True,
     slice_seconds: int = DEFAULT_SLICE_SECONDS,
-    energy: Column | None = None,
+    energy: Callable[[str], Column] | None = None,
 ) -> DataFrame:
     """Add the previous ping's order values (``prev``) and the four differences in double.
 
@@ -95,7 +96,7 @@ def classify_gaps(
     rules: TripRules = TripRules(),
     per_day: bool = True,
     slice_seconds: int = DEFAULT_SLICE_SECONDS,
-    energy: Column | None = None,
+    energy: Callable[[str], Column] | None = None,
 ) -> DataFrame:
     """Every ping with its differences and the ``type`` of the gap before it."""
     return with_deltas(pings, per_day, slice_seconds, energy).withColumn("type", gap_type(rules))
@@ -144,13 +145,16 @@ def day_maximum(staged: DataFrame) -> DataFrame:
     return staged.groupBy("dd").agg(F.max("energyLevel").alias("day_max"))
 
 
-def normalised(col: str | Column) -> Column:
-    """``energyLevel`` rescaled to 0-100 against ``day_max``, one decimal, halves to even.
+def normalised(col: str | Column, min_value: float = 0.0, max_col: str = "day_max") -> Column:
+    """``col`` rescaled to 0-100 between ``min_value`` and ``max_col``, one decimal, halves
+    to even, without clamping.
 
-    Computed as (level / max) * 100 in double, in that order; a zero maximum gives null.
+    Computed as ((value - min) / (max - min)) * 100 in double, in that order; an empty range
+    gives null.
     """
     lvl = F.col(col) if isinstance(col, str) else col
-    ratio = F.try_divide(lvl.cast("double"), F.col("day_max").cast("double"))
+    lo = F.lit(float(min_value))
+    ratio = F.try_divide(lvl.cast("double") - lo, F.col(max_col).cast("double") - lo)
     return round_half_even(ratio * F.lit(100.0), 1)
 
 

@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 from velotrace import schemas
 
 
-def temperature_avg() -> Column:
-    """Integer midpoint of low and high, truncated toward zero (``div`` truncates)."""
+def temperature_avg(exact: bool = False) -> Column:
+    """Integer midpoint of low and high, truncated toward zero (``div`` truncates); with
+    ``exact`` the midpoint keeps its half degree."""
+    if exact:
+        return (F.col("temperature_min") + F.col("temperature_max")) / 2.0
     return F.expr("(temperature_min + temperature_max) div 2")
 
 
@@ -22,14 +25,14 @@ def weather_type(avg: Column) -> Column:
     return F.when(avg > 7, "Very good").when(avg > 5, "Medium").otherwise("Bad")
 
 
-def transform_weather(weather_staging: DataFrame) -> DataFrame:
+def transform_weather(weather_staging: DataFrame, exact: bool = False) -> DataFrame:
     """One weather row per distinct staged row: ``date`` renamed ``dd``, mean and label added.
 
     Exact repeats collapse; rows that differ in any value are all kept (and reported by the
     duplicate-key check).
     """
     w = weather_staging.select(*schemas.WEATHER_STAGING_COLUMNS).distinct()
-    avg = temperature_avg()
+    avg = temperature_avg(exact)
     return w.select(
         F.col("date").alias("dd"),
         "city",

@@ -116,9 +116,13 @@ def refresh_days(
     rules: trips.TripRules = trips.TripRules(),
     on_step: StepHook = _noop,
     run_gate: bool = True,
+    normalize_energy: bool = False,
 ) -> DataFrame:
     """Run the daily job for ``days`` in one pass; returns (table_name, rows_for_day).
 
+    ``rules`` are the trip thresholds; with ``normalize_energy`` battery levels are rescaled
+    to 0-100 against each day's fleet maximum before trips are derived.
+
     Steps, in order: stage pings (rejected rows to quarantine), full refresh of weather
     staging, trips (trips breaking the trips table's rules to quarantine), weather, trip
     aggregate, base aggregate, and the non-empty gate last.  ``on_step`` is called after each
@@ -161,7 +165,8 @@ def refresh_days(
     on_step("weather_staging", [])
 
     staged = wh.read("ping_staging", days)
-    derived = trips.extract_trips(staged, rules).withColumn(
+    derive = trips.extract_trips_normalised if normalize_energy else trips.extract_trips
+    derived = derive(staged, rules).withColumn(
         "reason", trips.trip_quarantine_reason()
     ).checkpoint()
     tables.replace_days(

@@ -66,6 +66,13 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def by_position(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Take a query result's columns by position as the table's columns, cast to its types."""
+    if len(df.columns) != len(schema.fields):
+        raise ValueError(f"expected {len(schema.fields)} columns, got {len(df.columns)}")
+    return conform(df.toDF(*schema.names), schema)
+
+
 def create_if_absent(
     spark: SparkSession, path: str, schema: T.StructType, partitioned: bool
 ) -> None:
