@@ -1,14 +1,4 @@
-WITH p AS (
-  SELECT city, country, 'start' AS kind,
-    CAST(floor(CAST(start_lat AS DOUBLE) / 0.001) AS BIGINT) AS cell_lat,
-    CAST(floor(CAST(start_lng AS DOUBLE) / 0.001) AS BIGINT) AS cell_lng
-  FROM {_rides}
-  UNION ALL
-  SELECT city, country, 'end',
-    CAST(floor(CAST(end_lat AS DOUBLE) / 0.001) AS BIGINT),
-    CAST(floor(CAST(end_lng AS DOUBLE) / 0.001) AS BIGINT)
-  FROM {_rides}
-), c AS (
+WITH p AS (SELECT * FROM {_endpoint_cells}), c AS (
   SELECT city, country, kind, cell_lat, cell_lng, count(*) AS rides FROM p
   GROUP BY ALL
 )
