@@ -487,3 +487,38 @@ def weather_type_ride_rates(staged: DataFrame, trips: DataFrame, weather_staging
         F.sum("vehicles").cast("bigint").alias("vehicles"),
     )
     return g.withColumn("rides_per_vehicle", F.try_divide(F.col("rides"), F.col("vehicles")))
+
+
+def charge_session_stats(trips: DataFrame) -> DataFrame:
+    """Charge stops per city and day: count, battery gained, mean duration and gain per hour."""
+    c = trips.where(F.col("type") == "charge")
+    g = c.groupBy("city", "country", "dd").agg(
+        F.count("*").alias("charges"),
+        F.count_distinct("sign").alias("vehicles"),
+        F.sum(F.col("energyLevel_diff").cast("double")).alias("energy_gained"),
+        F.avg(F.col("energyLevel_diff").cast("double")).alias("avg_gain"),
+        F.avg(F.col("time_diff").cast("double")).alias("avg_duration_s"),
+        F.sum(F.col("time_diff").cast("double")).alias("_s"),
+    )
+    return g.withColumn(
+        "gain_per_hour", F.try_divide(F.col("energy_gained"), F.col("_s") / 3600.0)
+    ).drop("_s")
+
+
+def idle_vehicle_days(staged: DataFrame, trips: DataFrame, min_span_s: int = 21600) -> DataFrame:
+    """Vehicle-days visible for at least ``min_span_s`` seconds without a single ride: the
+    candidates for moving to a busier spot.  City and country are those of the day's last
+    ping."""
+    last = last_ping_per_day(staged).select("sign", "dd", "city", "country")
+    p = staged.groupBy("sign", "dd").agg(
+        F.count("*").alias("pings"), F.min("time").alias("first_ping"), F.max("time").alias("last_ping")
+    )
+    rides = rides_of(trips).select("sign", "dd").distinct()
+    idle = (
+        p.withColumn("span_s", F.col("last_ping") - F.col("first_ping"))
+        .where(F.col("span_s") >= min_span_s)
+        .join(rides, ["sign", "dd"], "left_anti")
+    )
+    return idle.join(last, ["sign", "dd"]).select(
+        "sign", "dd", "city", "country", "pings", "first_ping", "last_ping", "span_s"
+    )

@@ -215,3 +215,13 @@ def shared_sign_device_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Devices found behind shared factory signs, with their trips and move plausibility."""
     checkpoint_root(spark)
     return devices.device_summary(staged(spark, data_dir))
+
+
+def charge_session_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Charge stops per city and day with battery gained and gain per hour."""
+    return reports.charge_session_stats(all_trips(spark, data_dir))
+
+
+def idle_vehicle_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicle-days visible for six hours or more without a ride."""
+    return reports.idle_vehicle_days(staged(spark, data_dir), all_trips(spark, data_dir))
