@@ -21,6 +21,7 @@ stopped run never leaves a half-written day behind that readers would take as co
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 import os
 import time
 from collections.abc import Callable
@@ -32,8 +33,11 @@ from pyspark.sql import types as T
 from velotrace import schemas
 from velotrace.operators import metrics, staging, trips, weather
 from velotrace.operators.quality import row_counts, require_non_empty
+from velotrace.operators.reports import weather_duplicate_keys
 from velotrace.sources import tables
 
+log = logging.getLogger(__name__)
+
 LOG = "_completed"
 LOG_SCHEMA = T.StructType(
     [
@@ -189,6 +193,14 @@ def refresh_days(
     on_step("trips_table", days)
 
     weather_staging = wh.read("weather_staging")
+    conflicting = (
+        weather_duplicate_keys(weather_staging).where(F.col("distinct_rows") > 1).limit(20).collect()
+    )
+    for r in conflicting:
+        log.warning(
+            "weather key %s %s %s has %d distinct rows", r["date"], r["city"], r["country"],
+            r["distinct_rows"],
+        )
     tables.full_refresh(
         spark,
         weather.transform_weather(weather_staging).checkpoint(),
