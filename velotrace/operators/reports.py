@@ -522,3 +522,25 @@ def idle_vehicle_days(staged: DataFrame, trips: DataFrame, min_span_s: int = 216
     return idle.join(last, ["sign", "dd"]).select(
         "sign", "dd", "city", "country", "pings", "first_ping", "last_ping", "span_s"
     )
+
+
+def ride_duration_by_weather(
+    staged: DataFrame, trips: DataFrame, weather_staging: DataFrame, accuracy: int = 10_000
+) -> DataFrame:
+    """Ride durations per city and weather label: rides, mean and approximate quartiles.
+
+    Rides are matched to the single distinct weather row of their day and city (days with
+    conflicting or missing weather are left out, as in the correlation analysis).
+    """
+    wx = single_weather_days(weather_staging).select("dd", "city", "country", "weather_type")
+    r = rides_of(trips).join(wx, ["dd", "city", "country"], "inner")
+    g = r.groupBy("city", "country", "weather_type").agg(
+        F.count("*").alias("rides"),
+        F.count_distinct("dd").alias("days"),
+        F.avg(F.col("time_diff").cast("double")).alias("avg_duration_s"),
+        F.percentile_approx(F.col("time_diff").cast("double"), [0.25, 0.5, 0.75], accuracy).alias("_q"),
+    )
+    return g.select(
+        "city", "country", "weather_type", "rides", "days", "avg_duration_s",
+        F.col("_q")[0].alias("p25_s"), F.col("_q")[1].alias("p50_s"), F.col("_q")[2].alias("p75_s"),
+    )

@@ -225,3 +225,10 @@ def charge_session_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def idle_vehicle_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vehicle-days visible for six hours or more without a ride."""
     return reports.idle_vehicle_days(staged(spark, data_dir), all_trips(spark, data_dir))
+
+
+def ride_duration_by_weather_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ride durations per city under each weather label."""
+    return reports.ride_duration_by_weather(
+        staged(spark, data_dir), all_trips(spark, data_dir), _weather(spark, data_dir)
+    )
