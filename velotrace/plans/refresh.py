@@ -86,9 +86,12 @@ class Warehouse:
 
     def mark(self, table: str | list[str], days: list[str | None], event: str) -> None:
         """Append 'start' before tables' days are rewritten and 'done' after (one small write)."""
-        at = time.time_ns()
         names = [table] if isinstance(table, str) else table
-        rows = [(t, d, event, at) for t in names for d in days]
+        self.mark_many([(t, d) for t in names for d in days], event)
+
+    def mark_many(self, pairs: list[tuple[str, str | None]], event: str) -> None:
+        at = time.time_ns()
+        rows = [(t, d, event, at) for t, d in pairs]
         self.spark.createDataFrame(rows, LOG_SCHEMA).write.mode("append").parquet(self.path(LOG))
 
     def completed(self) -> list[tuple[str, str | None]]:
@@ -136,8 +139,9 @@ def refresh_days(
     wh.ensure()
     days = sorted(set(days))
 
-    wh.mark(PER_DAY_ORDER, days, "start")
-    wh.mark(WHOLE_TABLES, [None], "start")
+    wh.mark_many(
+        [(t, d) for t in PER_DAY_ORDER for d in days] + [(t, None) for t in WHOLE_TABLES], "start"
+    )
 
     day_rows = delivered.where(F.col("dd").isin(days))
     # Read twice (quarantine and staging); a narrow scan and filter is cheaper to repeat than to
