@@ -158,7 +158,7 @@ def cadence_stats(staged: DataFrame) -> DataFrame:
 
 def visibility_sessions(staged: DataFrame, min_gap: int = 150) -> DataFrame:
     """Runs of pings per vehicle and day without a gap of ``min_gap`` seconds or more."""
-    d = with_deltas(staged).drop("prev")
+    d = with_deltas(staged, keep_slice=True).drop("prev")
     start = F.col("time_diff").isNull() | (F.col("time_diff") >= min_gap)
     s = with_last_marker(
         d, ["dd", "sign"], ORDER, marker=start, value=F.col("time"), out="session_start"

@@ -28,12 +28,14 @@ def with_previous(
     time_col: str = "time",
     out: str = "prev",
     slice_seconds: int = DEFAULT_SLICE_SECONDS,
+    keep_slice: bool = False,
 ) -> DataFrame:
     """Add ``out``: a struct of the ``order`` columns of the previous row within ``keys``.
 
     Rows are ordered by ``order``, whose first column must be ``time_col``.  Rows that tie on
     every order column are interchangeable, so the result does not depend on how such ties are
-    broken.  ``out`` is null on the first row of each key.
+    broken.  ``out`` is null on the first row of each key.  With ``keep_slice`` the slice
+    column ``_slice`` stays, so a following sliced step can reuse the rows' partitioning.
     """
     if order[0] != time_col:
         raise ValueError("the order must start with the slicing time column")
@@ -49,7 +51,8 @@ def with_previous(
     tails = tails.select(*keys, sl, F.lag("_last").over(w_keys).alias(tail))
 
     joined = within.join(tails, on=[*keys, sl], how="left")
-    return joined.withColumn(out, F.coalesce(F.col(inner), F.col(tail))).drop(sl, cur, inner, tail)
+    joined = joined.withColumn(out, F.coalesce(F.col(inner), F.col(tail))).drop(cur, inner, tail)
+    return joined if keep_slice else joined.drop(sl)
 
 
 def with_last_marker(
@@ -72,9 +75,11 @@ def with_last_marker(
     if order[0] != time_col:
         raise ValueError("the order must start with the slicing time column")
     sl, mv, inner, carry = "_slice", "_marked_value", "_inner_max", "_carry_max"
-    base = df.withColumn(sl, F.floor(F.col(time_col) / F.lit(slice_seconds))).withColumn(
-        mv, F.when(marker, value)
+    # A slice column left by an earlier sliced step is reused (same slices, same partitioning).
+    base = df if sl in df.columns else df.withColumn(
+        sl, F.floor(F.col(time_col) / F.lit(slice_seconds))
     )
+    base = base.withColumn(mv, F.when(marker, value))
     w_run = (
         Window.partitionBy(*keys, sl)
         .orderBy(*order)

@@ -57,13 +57,16 @@ def with_deltas(
     per_day: bool = True,
     slice_seconds: int = DEFAULT_SLICE_SECONDS,
     energy: Callable[[str], Column] | None = None,
+    keep_slice: bool = False,
 ) -> DataFrame:
     """Add the previous ping's order values (``prev``) and the four differences in double.
 
     ``energy`` optionally replaces the battery value whose difference is taken (normalised
     energies); the order still uses the raw level.
     """
-    df = with_previous(pings, series_keys(per_day), ORDER, slice_seconds=slice_seconds)
+    df = with_previous(
+        pings, series_keys(per_day), ORDER, slice_seconds=slice_seconds, keep_slice=keep_slice
+    )
     if energy is None:
         cur_e = F.col("energyLevel").cast("double")
         prev_e = F.col("prev.energyLevel").cast("double")
