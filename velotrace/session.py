@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -47,24 +46,39 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this must be set by the deployment (a folder every executor can reach).  Only
-    in local mode, where the machine's own disk is the shared disk, does the library set one
-    itself when it is missing.
+    in local mode, where the machine's own disk is the shared disk, does the library choose a
+    folder itself when the setting is missing; later calls return the same one.
     """
+    sc = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_KEY, None)
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+    if not root and sc.getCheckpointDir() is None:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
             raise RuntimeError(f"{CHECKPOINT_KEY} must name a shared folder on a cluster")
         root = tempfile.mkdtemp(prefix="velotrace-ckpt-")
-        spark.conf.set(CHECKPOINT_KEY, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
+    return root or sc.getCheckpointDir()
 
 
 def fresh_dir(spark: SparkSession, label: str) -> str:
-    """A new, unused folder under the shared checkpoint root for one run's tables."""
-    root = checkpoint_root(spark)
-    path = os.path.join(root, f"{label}-{uuid.uuid4().hex[:12]}")
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=False)
+    """A new, unused folder under the shared checkpoint root for one run's tables.
+
+    Spark's own file system creates it, so a path without a scheme means the same store here as
+    in Spark's readers and writers.
+    """
+    path = f"{checkpoint_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    if not fs.mkdirs(jpath):
+        raise OSError(f"cannot create {path}")
     return path
+
+
+def stored(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
+    """Write a frame as Parquet into a fresh shared folder and read it back.
+
+    This cuts the lineage: what follows never recomputes the frame, also after executors are lost.
+    """
+    path = f"{fresh_dir(spark, label)}/rows"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
