@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from velotrace.llm import simhash
+from velotrace.llm import lines, simhash
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -14,3 +14,8 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SimHash of every document and the group of near duplicates that it belongs to."""
     return simhash.near_duplicates(spark, table(spark, data_dir, "documents"), shingle_words=3, max_bits=3)
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier line up to one word."""
+    return lines.drop_repeated_lines(spark, table(spark, data_dir, "documents"))
