@@ -9,6 +9,8 @@ functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,75 +19,98 @@ from velotrace.session import stored
 BROADCAST_ROWS = 200_000  # rows of a few longs; a larger side is joined by a shuffle
 
 
-def _words(line: Column) -> Column:
-    return F.split(F.btrim(F.lower(line), F.lit(" \t\r\f\v")), r"[ \t\r\f\x0b]+")
-
-
-def _lines(docs: DataFrame, min_words: int) -> DataFrame:
-    """One row for each line of at least ``min_words`` words: where it stands and its words."""
-    return (
-        docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .select("doc_id", "text_key", "line_no", _words(F.col("line")).alias("words"))
-        .where(F.size("words") >= min_words)
-        .withColumn("line_key", F.xxhash64("words"))
-        .withColumn("check_key", F.hash("words"))
-    )
+def _normal(line: Column) -> Column:
+    """The line in lower case with single spaces between its words."""
+    return F.regexp_replace(F.btrim(F.lower(line), F.lit(" \t\r\f\v")), r"[ \t\r\f\x0b]{2,}|[\t\r\f\x0b]", " ")
 
 
 def _small(df: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(df) if rows <= BROADCAST_ROWS else df
 
 
-def _sharing_a_half(distinct: DataFrame) -> DataFrame:
-    """Keys of the lines that have the same first or last half as some other line.
+def _outer_parts(line: Column, n: Column) -> Column:
+    """Keys of a line's words without one of four blocks; lines within one edit share a key.
 
-    One edit leaves the first or the last floor(n / 2) words of the shorter line (n words)
-    untouched.  A line does not know whether it is the shorter one, so it offers both lengths.
+    A key stands for the first ``head`` and the last ``tail`` words.  With g at most the length of
+    the shorter line, head = floor(g b / 4) and tail = floor(g (3 - b) / 4) leave room for one edit
+    between them, and any place of the edit fits one b.  A line does not know whether it is the
+    shorter one, so it offers the g of both lengths; rounding g down makes the two mostly equal.
     """
-    halves = distinct.select("line_key", "check_key", F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").agg(F.min("line_key").alias("low"), F.max("line_key").alias("high")).where("low <> high")
-    return halves.join(shared.select("half"), "half", "left_semi").select("line_key", "check_key").distinct()
+    def rounded(shorter: Column) -> Column:
+        step = F.greatest(F.lit(1), F.floor(F.pow(F.lit(2.0), F.floor(F.log2(shorter)) - 3)).cast("int"))
+        return shorter - shorter % step
+
+    def outer(count: Column) -> Column:
+        return F.call_function("substring_index", line, F.lit(" "), count)
+
+    def part(g: Column, b: Column) -> Column:
+        head, tail = F.floor(g * b / 4).cast("int"), F.floor(g * (3 - b) / 4).cast("int")
+        return F.struct(
+            head.alias("head"),
+            tail.alias("tail"),
+            F.xxhash64(outer(head), F.lit("|"), outer(-tail)).alias("value"),
+        )
 
+    # Lambdas keep the generated code small enough for the JVM to compile it.
+    blocks = F.sequence(F.lit(0), F.lit(3))
+    lengths = F.array_distinct(F.array(rounded(n), rounded(n - 1)))
+    return F.array_distinct(F.flatten(F.transform(lengths, lambda g: F.transform(blocks, lambda b: part(g, b)))))
 
-def _half_keys(words: Column) -> Column:
-    n = F.size(words)
 
-    def pair(size: Column) -> list[Column]:
-        return [
-            F.xxhash64(F.lit("first"), size, F.slice(words, F.lit(1), size)),
-            F.xxhash64(F.lit("last"), size, F.slice(words, n - size + 1, size)),
-        ]
+def _lines(docs: DataFrame, min_words: int) -> DataFrame:
+    """One row for each line: where it stands, and, from ``min_words`` words on, its keys."""
+    split = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.split("text", "\n").alias("lines"))
+    lines = split.select("doc_id", "text_key", F.posexplode("lines").alias("line_no", "line"))
+    lines = lines.withColumn("line", _normal(F.col("line")))
+    n = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1
+    long = F.col("n") >= min_words
+    return lines.select("*", n.alias("n")).select(
+        F.struct("doc_id", "line_no", "text_key").alias("place"),
+        F.when(long, F.xxhash64("line")).alias("line_key"),
+        F.when(long, F.hash("line")).alias("check_key"),
+        F.when(long, _outer_parts(F.col("line"), F.col("n"))).alias("parts"),
+    )
 
-    return F.array_distinct(F.array(*pair(F.floor(n / 2).cast("int")), *pair(F.floor((n - 1) / 2).cast("int"))))
+
+def _sharing_a_part(distinct: DataFrame) -> DataFrame:
+    """(line, part) for every part that a line has in common with another line."""
+    parts = distinct.select("line_key", "check_key", F.inline("parts"))
+    shared = (
+        parts.groupBy("head", "tail", "value")
+        .agg(F.min("line_key").alias("low"), F.max("line_key").alias("high"))
+        .where("low <> high")
+    )
+    return parts.join(shared.select("head", "tail", "value"), ["head", "tail", "value"], "left_semi")
 
 
 def _variants(lines: DataFrame) -> DataFrame:
-    """The hashed deletion neighbourhood of each line.
+    """The hashed deletion neighbourhood of each line, for the words between a shared part.
 
     A sequence's hash is the exclusive or of its words' hashes, each taken with the word's place.
     Leaving out word i moves the later words up by one place, so a running value over the words
-    as they stand and one over the moved words give all n variants in one pass.  Rows with
-    ``gap`` false stand for "the word at place i replaced"; those with ``gap`` true for "word i
-    left out" (role 1) and for the whole line that such a variant may equal (role 2).
+    as they stand and one over the moved words give all variants in one pass.  Rows with ``gap``
+    false stand for "the word at place i replaced"; those with ``gap`` true for "word i left out"
+    (role 1) and for the whole line that such a variant may equal (role 2).
     """
-    each = lines.select("line_key", "check_key", "first", F.size("words").alias("n"), F.posexplode("words").alias("i", "word"))
-    each = each.select(
-        "*", F.xxhash64("word", "i").alias("here"), F.xxhash64("word", F.col("i") - 1).alias("moved")
+    line = ["line_key", "check_key", "first", "head", "tail", "value"]
+    middle = F.slice("words", F.col("head") + 1, F.size("words") - F.col("head") - F.col("tail"))
+    each = lines.select(*line, F.size("words").alias("n"), F.posexplode(middle).alias("i", "word"))
+    each = each.withColumn("i", F.col("i") + F.col("head")).select(
+        *line, "n", "i", F.xxhash64("word", "i").alias("here"), F.xxhash64("word", F.col("i") - 1).alias("moved")
     )
-    line = Window.partitionBy("line_key", "check_key")
-    until = line.orderBy("i").rowsBetween(Window.unboundedPreceding, 0)
+    own = Window.partitionBy("line_key", "check_key", "head", "tail", "value")
+    until = own.orderBy("i").rowsBetween(Window.unboundedPreceding, 0)
     each = each.select(
-        "line_key", "check_key", "first", "n", "i", "here",
+        *line, "n", "i", "here",
         F.bit_xor("here").over(until).alias("whole"),
         F.bit_xor("moved").over(until).alias("moved_so_far"),
-        F.bit_xor("moved").over(line).alias("all_moved"),
+        F.bit_xor("moved").over(own).alias("all_moved"),
     )
     left_out = F.col("whole").bitwiseXOR(F.col("here")).bitwiseXOR(F.col("all_moved")).bitwiseXOR(F.col("moved_so_far"))
 
-    def key(gap: bool, n: Column, i: Column, value: Column, role: int) -> Column:
-        return F.struct(
-            F.lit(gap).alias("gap"), n.alias("length"), i.alias("place"), value.alias("value"), F.lit(role).alias("role")
-        )
+    def variant(gap: bool, length: Column, place: Column, value: Column, role: int) -> Column:
+        key = F.xxhash64(F.lit(gap), length, place, value, "head", "tail", "value")
+        return F.struct(key.alias("key"), F.lit(role).alias("role"))
 
     n, i = F.col("n"), F.col("i")
     return each.select(
@@ -93,9 +118,9 @@ def _variants(lines: DataFrame) -> DataFrame:
         F.inline(
             F.filter(
                 F.array(
-                    key(False, n, i, left_out, 0),
-                    key(True, n - 1, F.lit(-1), left_out, 1),
-                    F.when(i == n - 1, key(True, n, F.lit(-1), F.col("whole"), 2)),
+                    variant(False, n, i, left_out, 0),
+                    variant(True, n - 1, F.lit(-1), left_out, 1),
+                    F.when(i == n - F.col("tail") - 1, variant(True, n, F.lit(-1), F.col("whole"), 2)),
                 ),
                 lambda x: x.isNotNull(),
             )
@@ -103,7 +128,7 @@ def _variants(lines: DataFrame) -> DataFrame:
     )
 
 
-def _with_earlier_neighbour(spark: SparkSession, lines: DataFrame) -> DataFrame:
+def _with_earlier_neighbour(lines: DataFrame) -> DataFrame:
     """Keys of the lines that have an earlier line within one edit.
 
     All lines with an equal "replaced" key are one edit apart from each other, so each is
@@ -111,10 +136,9 @@ def _with_earlier_neighbour(spark: SparkSession, lines: DataFrame) -> DataFrame:
     and the other way round.  A hot key costs one aggregate row, never all its pairs.
     """
     variants = _variants(lines)
-    key = ["gap", "length", "place", "value"]
     entry = F.struct("first", "line_key", "check_key", "i")
     met = (
-        variants.groupBy(*key)
+        variants.groupBy("key")
         .agg(
             F.min(F.when(F.col("role") != 1, entry)).alias("whole_line"),
             F.min(F.when(F.col("role") != 2, entry)).alias("variant"),
@@ -122,7 +146,7 @@ def _with_earlier_neighbour(spark: SparkSession, lines: DataFrame) -> DataFrame:
         )
         .where("members > 1 and whole_line is not null and variant is not null")
     )
-    pairs = variants.join(met, key).withColumn(
+    pairs = variants.join(met, "key").withColumn(
         "earlier", F.when(F.col("role") == 1, F.col("whole_line")).otherwise(F.col("variant"))
     )
     pairs = pairs.where("earlier.first < first").select(
@@ -132,7 +156,7 @@ def _with_earlier_neighbour(spark: SparkSession, lines: DataFrame) -> DataFrame:
     pairs = pairs.groupBy("line_key", "check_key", "other_key", "other_check").agg(
         F.min(F.struct("role", "i", "other_i")).alias("how")
     )
-    texts = lines.select("line_key", "check_key", "words")
+    texts = lines.select("line_key", "check_key", "words").dropDuplicates(["line_key", "check_key"])
     others = texts.toDF("other_key", "other_check", "other_words")
     checked = pairs.join(texts, ["line_key", "check_key"]).join(others, ["other_key", "other_check"])
 
@@ -156,56 +180,63 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, min_words: int = 5
     null text stays null, a text that loses every line becomes empty, and rows that repeat both
     doc_id and text are treated alike.
     """
-    table = docs.select("doc_id", "text")
-    lines = _lines(table, min_words)
-    place = F.struct("doc_id", "line_no")
-    halves = _half_keys(F.col("words"))
-    seen = stored(
-        spark,
-        lines.withColumn("halves", halves)
-        .groupBy("line_key", "check_key")
-        .agg(F.min(place).alias("first"), F.any_value("halves").alias("halves"), F.count("*").alias("copies")),
-        "distinct-lines",
-    )
-    close = stored(spark, _sharing_a_half(seen), "close-lines")
-    count = close.count()
     keys = ["line_key", "check_key"]
-    texts = stored(
-        spark,
-        lines.join(_small(close, count), keys, "left_semi")
-        .groupBy(*keys)
-        .agg(F.min(place).alias("first"), F.any_value("words").alias("words"))
-        .repartition(*keys),
-        "close-line-texts",
-    )
-    near = stored(spark, _with_earlier_neighbour(spark, texts.repartition(*keys)), "near-lines")
-    gone = stored(
-        spark,
+    lines = stored(spark, _lines(docs.select("doc_id", "text"), min_words), "lines").where("line_key is not null")
+    seen = lines.groupBy(*keys).agg(
+        F.min("place").alias("first"), F.any_value("parts").alias("parts"), F.count("*").alias("copies")
+    )
+    seen = stored(spark, seen, "distinct-lines")
+    close = stored(spark, _sharing_a_part(seen), "close-lines")
+
+    at_hand = seen.join(close.select(*keys).distinct(), keys, "left_semi").groupBy("first.doc_id", "first.text_key").agg(
+        F.collect_list(F.struct("first", *keys)).alias("wanted")
+    )
+    wanted = stored(spark, at_hand.toDF("_id", "_key", "_wanted"), "close-documents")
+    texts = (
+        _with_marks(docs.select("doc_id", "text"), wanted, "inner")
+        .select(F.inline(_with_lines(lambda line: F.transform("_wanted", lambda w: F.struct(
+            w["line_key"].alias("line_key"), w["check_key"].alias("check_key"), w["first"].alias("first"),
+            F.split(_normal(line(w["first"]["line_no"])), " ").alias("words"),
+        )))))
+        .dropDuplicates(keys)
+    )
+    texts = stored(spark, texts.join(close, keys), "close-line-texts")
+    near = stored(spark, _with_earlier_neighbour(texts), "near-lines")
+
+    gone = (
         seen.join(near.withColumn("near", F.lit(True)), keys, "left")
         .where("near or copies > 1")
-        .select(*keys, F.when(F.col("near").isNull(), F.col("first")).alias("kept")),
-        "lines-to-remove",
+        .select(*keys, F.when(F.col("near").isNull(), F.col("first")).alias("kept"))
     )
+    gone = stored(spark, gone, "lines-to-remove")
     removed = (
-        lines.select("doc_id", "text_key", "line_no", *keys)
-        .join(_small(gone, gone.count()), keys)
-        .where(F.col("kept").isNull() | (F.col("kept") != F.struct("doc_id", "line_no")))
-        .groupBy("doc_id", "text_key")
-        .agg(F.collect_set("line_no").alias("removed"))
-    )
-    removed = stored(spark, removed, "removed-lines").toDF("_removed_id", "_removed_key", "_removed")
-    count = removed.count()
-    marked = docs.join(
-        _small(removed, 8 * count),
-        F.col("doc_id").eqNullSafe(F.col("_removed_id")) & (F.xxhash64("text") == F.col("_removed_key")),
-        "left",
-    )
-    split = F.split("text", "\n")
-    left = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), F.col("_removed"))
+        lines.join(_small(gone, gone.count()), keys)
+        .where(F.col("kept").isNull() | (F.col("kept") != F.col("place")))
+        .groupBy("place.doc_id", "place.text_key")
+        .agg(F.collect_set("place.line_no").alias("removed"))
+    )
+    removed = stored(spark, removed.toDF("_id", "_key", "_removed"), "removed-lines")
+    marked = _with_marks(docs, removed, "left")
+    numbers = F.sequence(F.lit(0), F.length("text") - F.length(F.replace("text", F.lit("\n"), F.lit(""))))
+    left = F.array_except(numbers, F.col("_removed"))
     text = F.when(F.col("_removed").isNull(), F.col("text")).otherwise(
-        F.array_join(F.transform(left, lambda i: F.get(split, i)), "\n")
+        F.array_join(_with_lines(lambda line: F.transform(left, line)), "\n")
     )
     return marked.select(
         *[text.alias("text") if c == "text" else F.col(c) for c in docs.columns if c != "lines_removed"],
         F.coalesce(F.size("_removed"), F.lit(0)).alias("lines_removed"),
     )
+
+
+def _with_lines(made: Callable[[Callable[[Column], Column]], Column]) -> Column:
+    """A column made with access to the lines of ``text`` by number.
+
+    The text is split once for a row: the outer transform binds its lines to a variable.
+    """
+    return F.transform(F.array(F.split("text", "\n")), lambda lines: made(lambda i: F.get(lines, i)))[0]
+
+
+def _with_marks(docs: DataFrame, marks: DataFrame, how: str) -> DataFrame:
+    """``docs`` joined with ``marks`` of the same doc_id (``_id``) and text (``_key``)."""
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key"))
+    return docs.join(_small(marks, 4 * marks.count()), same, how)

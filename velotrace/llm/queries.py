@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from velotrace.llm import lines, simhash
+from velotrace.llm import contamination, language, lines, simhash, toxicity
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -19,3 +20,27 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that repeat an earlier line up to one word."""
     return lines.drop_repeated_lines(spark, table(spark, data_dir, "documents"))
+
+
+def documents_with_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The benchmark items that documents hold, with the similarity of the passage found."""
+    return contamination.leaks(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learnt from three of four folds of the documents."""
+    docs = table(spark, data_dir, "documents")
+    apart = language.held_out(F.col("doc_id"), 4, 2)
+    model = language.learn(docs.where(~apart))
+    found = language.identify(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", apart.alias("held_out"), "lang_pred", "score", "lang_spans")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, learnt from four of five folds of the labels."""
+    docs, labels = table(spark, data_dir, "documents"), table(spark, data_dir, "labels")
+    apart = language.held_out(F.col("doc_id"), 5, 0)
+    characters = toxicity.character_model(docs)
+    model = toxicity.learn(spark, docs, labels.where(~apart), characters)
+    found = toxicity.score(docs, characters, model)
+    return found.select("doc_id", apart.alias("held_out"), "score", "predicted")
