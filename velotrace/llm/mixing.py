@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from velotrace.session import stored
 
+LEAF = "struct<domain:string,lang:string,source:string>"
 BUCKETS = 4096  # of a leaf's documents in the order of an epoch
-LEVELS = ("domain", "lang", "source")
 
 
 def share_out(budget: float, wanted: list[tuple[float, float]]) -> list[float]:
@@ -36,9 +36,6 @@ def share_out(budget: float, wanted: list[tuple[float, float]]) -> list[float]:
 
 def leaf_budgets(budget: float, capacity: dict[tuple, float], weights: dict[tuple, float]) -> dict[tuple, float]:
     """Tokens for each leaf path.  ``weights`` has a weight by path, 1 where none is given."""
-    def supply(path: tuple) -> float:
-        return below[path]
-
     below: dict[tuple, float] = {}
     children: dict[tuple, set] = {}
     for leaf, tokens in capacity.items():
@@ -54,16 +51,10 @@ def leaf_budgets(budget: float, capacity: dict[tuple, float], weights: dict[tupl
             out[path] = amount
             continue
         own = sorted(children.get(path, ()), key=repr)
-        waiting += zip(own, share_out(amount, [(weights.get(p, 1.0), supply(p)) for p in own]))
+        waiting += zip(own, share_out(amount, [(weights.get(p, 1.0), below[p]) for p in own]))
     return out
 
 
-def _order(epoch: Column | int, seed: int) -> Column:
-    """A document's place in the order of an epoch, as a non-negative long."""
-    epoch = F.lit(epoch) if isinstance(epoch, int) else epoch
-    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), epoch.cast("int"), "doc_id", "text_key"), 1)
-
-
 def mix(
     spark: SparkSession,
     docs: DataFrame,
@@ -79,7 +70,7 @@ def mix(
     its own.  Tokens are words between white space.  The budget is ``budget_share`` of all tokens.
     A leaf supplies each of its documents at most ``max_epochs`` times.  Every epoch has an order of
     its own, seeded by ``seed``: full epochs take every document, and the last one takes documents
-    from the front while they fit its remaining tokens.  Texts without words come with epoch 0.
+    from the front while they fit its remaining tokens.  A leaf without words is taken once.
     Null texts count as empty; repeated rows stay together.
     """
     docs = docs.select(*[c for c in docs.columns if c not in ("epoch", "tokens")])
@@ -99,18 +90,14 @@ def mix(
     for leaf, have in supply.items():
         full = min(max_epochs, int(budgets[leaf] // have)) if have else 1
         plan.append((leaf, full, int(budgets[leaf] - full * have) if have else 0))
-    plan = F.broadcast(
-        spark.createDataFrame(plan, "leaf struct<domain:string,lang:string,source:string>, full int, rest long")
-    )
-
-    same_leaf = F.col("leaf").eqNullSafe(F.col("plan.leaf"))
-    last = sized.join(plan.alias("plan"), same_leaf).select(
-        "doc_id", "text_key", F.col("plan.leaf").alias("leaf"), "tokens", "full", "rest", _order(F.col("full"), seed).alias("place")
-    )
+    table = spark.createDataFrame(plan, f"own_leaf {LEAF}, full int, rest long")
+    order = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "full", "doc_id", "text_key"), 1)
+    last = sized.join(F.broadcast(table), F.col("leaf").eqNullSafe(F.col("own_leaf"))).where("rest > 0")
+    last = last.select("leaf", "tokens", "rest", order.alias("place"))
     # The sum of the buckets before one, then the place inside the bucket where the tokens run out.
     size = (1 << 63) // BUCKETS
     last = last.withColumn("bucket", F.floor(F.col("place") / size))
-    sums = last.where("rest > 0").groupBy("leaf", "bucket").agg(F.sum("tokens").alias("held"), F.any_value("rest").alias("rest"))
+    sums = last.groupBy("leaf", "bucket").agg(F.sum("tokens").alias("held"), F.any_value("rest").alias("rest"))
     until = F.sum("held").over(Window.partitionBy("leaf").orderBy("bucket"))
     edge = (
         sums.withColumn("until", until).where("until > rest")
@@ -125,12 +112,8 @@ def mix(
     so_far = F.col("before") + F.sum("tokens").over(Window.partitionBy("leaf").orderBy("place"))
     cut = inside.withColumn("until", so_far).where("until > rest").groupBy("leaf").agg(F.min("place").alias("cut"))
     cuts = {tuple(r["leaf"]): r["cut"] for r in cut.collect()}
-    rows = [(r["leaf"], r["full"], r["rest"], cuts.get(tuple(r["leaf"]), (1 << 63) - 1)) for r in plan.collect()]
-    plan = F.broadcast(
-        spark.createDataFrame(
-            rows, "_leaf struct<domain:string,lang:string,source:string>, _full int, _rest long, _cut long"
-        )
-    )
+    rows = [(leaf, full, rest, cuts.get(leaf, (1 << 63) - 1)) for leaf, full, rest in plan]
+    plan = F.broadcast(spark.createDataFrame(rows, f"_leaf {LEAF}, _full int, _rest long, _cut long"))
 
     chosen = docs.withColumn("_path", path).join(plan, F.col("_path").eqNullSafe(F.col("_leaf")))
     place = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("_full"), "doc_id", F.xxhash64("text")), 1)

@@ -76,7 +76,6 @@ def parse(page: str) -> Node:
                 return
             if stack[k].tag in tags:
                 del stack[k:]
-                tags = tags - {stack[k - 1].tag} if k == 1 else tags
 
     while match := TOKEN.search(page, at):
         if match.start() > at:

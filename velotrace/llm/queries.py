@@ -2,10 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velotrace.llm import contamination, language, lines, simhash, toxicity
+from velotrace.llm import contamination, language, lines, mixing, pages, scoring, simhash, toxicity
+
+
+# Weights of the mix; whatever is not named weighs 1.
+MIX_WEIGHTS = {
+    ("reference",): 2.0,
+    ("reference", "en"): 3.0,
+    ("web", "en"): 3.0,
+}
+
+
+def domain_of(source: Column) -> Column:
+    """Sources whose number is divisible by four deliver reference works, the others web pages."""
+    number = F.regexp_extract(source, r"(\d+)$", 1).try_cast("int")
+    return F.when(number % 4 == 0, "reference").otherwise("web")
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -44,3 +58,23 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     model = toxicity.learn(spark, docs, labels.where(~apart), characters)
     found = toxicity.score(docs, characters, model)
     return found.select("doc_id", apart.alias("held_out"), "score", "predicted")
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pseudo-log-likelihood of every document under a network trained on all of them."""
+    return scoring.score(spark, table(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visible text of every web page."""
+    return pages.extract_text(table(spark, data_dir, "pages"))
+
+
+def mixed(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Documents at the weights of MIX_WEIGHTS, within as many tokens as they have."""
+    return mixing.mix(spark, docs, domain_of(F.col("source")), MIX_WEIGHTS)
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents table mixed to the target weights."""
+    return mixed(spark, table(spark, data_dir, "documents"))
