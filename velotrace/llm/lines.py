@@ -193,7 +193,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, min_words: int = 5
     )
     wanted = stored(spark, at_hand.toDF("_id", "_key", "_wanted"), "close-documents")
     texts = (
-        _with_marks(docs.select("doc_id", "text"), wanted, "inner")
+        docs.select("doc_id", "text").join(_small(wanted, 4 * wanted.count()), _marked())
         .select(F.inline(_with_lines(lambda line: F.transform("_wanted", lambda w: F.struct(
             w["line_key"].alias("line_key"), w["check_key"].alias("check_key"), w["first"].alias("first"),
             F.split(_normal(line(w["first"]["line_no"])), " ").alias("words"),
@@ -216,7 +216,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, min_words: int = 5
         .agg(F.collect_set("place.line_no").alias("removed"))
     )
     removed = stored(spark, removed.toDF("_id", "_key", "_removed"), "removed-lines")
-    marked = _with_marks(docs, removed, "left")
+    marked = docs.join(removed, _marked(), "left")
     numbers = F.sequence(F.lit(0), F.length("text") - F.length(F.replace("text", F.lit("\n"), F.lit(""))))
     left = F.array_except(numbers, F.col("_removed"))
     text = F.when(F.col("_removed").isNull(), F.col("text")).otherwise(
@@ -236,7 +236,6 @@ def _with_lines(made: Callable[[Callable[[Column], Column]], Column]) -> Column:
     return F.transform(F.array(F.split("text", "\n")), lambda lines: made(lambda i: F.get(lines, i)))[0]
 
 
-def _with_marks(docs: DataFrame, marks: DataFrame, how: str) -> DataFrame:
-    """``docs`` joined with ``marks`` of the same doc_id (``_id``) and text (``_key``)."""
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key"))
-    return docs.join(_small(marks, 4 * marks.count()), same, how)
+def _marked() -> Column:
+    """Whether a row of marks belongs to a document: same doc_id (``_id``) and text (``_key``)."""
+    return F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key"))
