@@ -1,13 +1,10 @@
 import os
 import tempfile
 
-import duckdb
 import pytest
 
 from velotrace.session import build_session
 
-DELIVERED_TABLES = ["scooter_pings", "weather_days", "landing_lines"]
-
 
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
@@ -37,11 +34,3 @@ def sf001() -> str:
 @pytest.fixture(scope="session")
 def sf0001() -> str:
     return os.path.join(data_root(), "sf0.001")
-
-
-def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for t in DELIVERED_TABLES:
-        path = os.path.join(data_dir, f"{t}.parquet")
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con

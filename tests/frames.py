@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import math
+import os
 
+import duckdb
 import numpy as np
 import pandas as pd
 
+DELIVERED_TABLES = ["scooter_pings", "weather_days", "landing_lines"]
+
 
 def _norm(v):
     if v is None:
@@ -68,3 +72,11 @@ def assert_same_rows(got: pd.DataFrame, want: pd.DataFrame, rel: float = 1e-6) -
     for i, (a, b) in enumerate(zip(g, w)):
         if not all(_close(x, y, rel) for x, y in zip(a, b)):
             raise AssertionError(f"row {i} differs:\n got  {a}\n want {b}")
+
+
+def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    for t in DELIVERED_TABLES:
+        path = os.path.join(data_dir, f"{t}.parquet")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    return con

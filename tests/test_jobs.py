@@ -225,14 +225,15 @@ def test_late_files_recompute_equals_full_rebuild(spark, sf0001):
 def test_path_template_and_positional_insert(spark):
     from velotrace.sources import paths
 
-    assert paths.render(paths.DEFAULT_PING_TEMPLATE, "2021-03-01") == "2021/03/mobility-data-2021-03-01.csv"
+    template = "landing/pings/{date}/feed-{month}.csv"
+    assert paths.render(template, "2021-03-01") == "landing/pings/2021-03-01/feed-03.csv"
     root = new_dir()
     for day in ("2021-03-01", "2021-03-02"):
-        rel = paths.render(paths.DEFAULT_PING_TEMPLATE, day)
+        rel = paths.render(template, day)
         os.makedirs(os.path.dirname(os.path.join(root, rel)), exist_ok=True)
         with open(os.path.join(root, rel), "w", encoding="utf-8") as fh:
             fh.write(HEADER + "\n" + GOOD.replace("2024-05-16", day).replace("2024-05", day[:7]).replace(",2024,", f",{day[:4]},") + "\n")
-    df = paths.read_daily_pings(spark, root, ["2021-03-01", "2021-03-02"])
+    df = paths.read_daily_pings(spark, root, ["2021-03-01", "2021-03-02"], template)
     assert sorted(r["dd"] for r in df.collect()) == ["2021-03-01", "2021-03-02"]
     pos = tables.by_position(df.select([F.col(c).alias(f"c{i}") for i, c in enumerate(df.columns)]),
                              schemas.PING_STAGING_SCHEMA)

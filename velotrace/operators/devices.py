@@ -63,7 +63,7 @@ def split_devices(staged: DataFrame) -> DataFrame:
     chosen = by_hour.unionByName(by_day)
     loose = loose.join(chosen, "_id", "left").withColumn(
         "device", F.coalesce("device", F.col("sign"))
-    ).withColumn("assigned", F.coalesce("assigned", F.lit("own")))
+    ).withColumn("assigned", F.coalesce("assigned", F.lit("none")))
     cols = [c for c in own.columns if c not in ("_shared",)]
     return own.select(*cols).unionByName(coded.select(*cols)).unionByName(loose.select(*cols))
 

@@ -115,10 +115,13 @@ def vehicle_anomaly_scores(staged: DataFrame, accuracy: int = 10_000) -> DataFra
     med = f.agg(*[F.percentile_approx(c, 0.5, accuracy).alias(c) for c in FEATURES]).first()
     dev = f.select(*[F.abs(F.col(c) - F.lit(med[c])).alias(c) for c in FEATURES])
     mad = dev.agg(*[F.percentile_approx(c, 0.5, accuracy).alias(c) for c in FEATURES]).first()
+    mean = dev.agg(*[F.avg(c).alias(c) for c in FEATURES]).first()
+    # Where over half of the fleet has the same value, the mean deviation tells the spread.
+    spread = {c: mad[c] * 1.4826 if mad[c] else (mean[c] or 0.0) * 1.2533 for c in FEATURES}
     zs = [
         F.struct(
             F.coalesce(
-                F.try_divide(F.abs(F.col(c) - F.lit(med[c])), F.lit(mad[c]) * 1.4826),
+                F.try_divide(F.abs(F.col(c) - F.lit(med[c])), F.lit(spread[c])),
                 F.lit(0.0),
             ).alias("z"),
             F.lit(c).alias("feature"),

@@ -82,7 +82,8 @@ def coordinate_outliers(staged: DataFrame, max_deg: float = 0.5) -> DataFrame:
         .groupBy("city", "country")
         .agg(F.avg("lat").alias("_clat"), F.avg("lng").alias("_clng"))
     )
-    p = staged.join(centres, on=["city", "country"], how="left")
+    # One row per city, so the pings stay where they are.
+    p = staged.join(F.broadcast(centres), on=["city", "country"], how="left")
     zero = (F.col("lat") == 0) & (F.col("lng") == 0)
     far = (F.abs(F.col("lat").cast("double") - F.col("_clat")) > max_deg) | (
         F.abs(F.col("lng").cast("double") - F.col("_clng")) > max_deg

@@ -83,7 +83,7 @@ def with_last_marker(
     w_run = (
         Window.partitionBy(*keys, sl)
         .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        .rangeBetween(Window.unboundedPreceding, Window.currentRow)  # ties share one value
     )
     within = base.withColumn(inner, F.max(mv).over(w_run))
 

@@ -93,7 +93,6 @@ def endpoint_zones(
     trips: DataFrame,
     cell_deg: float = 0.001,
     min_points: int = 20,
-    max_rounds: int = 10_000,
 ) -> DataFrame:
     """Busy endpoint cells grouped into connected zones (8-neighbourhood) per city.
 
@@ -122,7 +121,7 @@ def endpoint_zones(
             for j in (-1, 0, 1)
         ]
     )
-    for _ in range(max_rounds):
+    while True:
         offered = labels.select(
             "city", "country", "cell_lat", "cell_lng", "label", F.explode(offsets).alias("o")
         ).select(
@@ -213,7 +212,7 @@ def charge_spot_clusters(trips: DataFrame, k: int = 5, iterations: int = 20) ->
         packed = cent.groupBy("city", "country").agg(
             F.collect_list(F.struct("cluster", F.col("x").alias("cx"), F.col("y").alias("cy"))).alias("_c")
         )
-        j = pts.join(packed, ["city", "country"], "inner")
+        j = pts.join(F.broadcast(packed), ["city", "country"], "inner")  # one row per city
         dist = F.transform(
             "_c",
             lambda c: F.struct(

@@ -142,7 +142,8 @@ def extract_trips(
 def day_maximum(staged: DataFrame) -> DataFrame:
     """Largest battery level per day over the whole fleet (one row per day).
 
-    An aggregation rather than a window over ``dd``: partial maxima are combined per task and
+    One row per calendar day, so the result is always small enough to broadcast.  An aggregation
+    rather than a window over ``dd``: partial maxima are combined per task and
     only one value per day is shuffled, so a large day never lands in one task.
     """
     return staged.groupBy("dd").agg(F.max("energyLevel").alias("day_max"))
@@ -163,7 +164,7 @@ def normalised(col: str | Column, min_value: float = 0.0, max_col: str = "day_ma
 
 def with_energy_normalised(staged: DataFrame) -> DataFrame:
     """Each staged ping with its day's maximum and the rescaled level ``energy_norm``."""
-    df = staged.join(day_maximum(staged), on="dd", how="inner")
+    df = staged.join(F.broadcast(day_maximum(staged)), on="dd", how="inner")
     return df.withColumn("energy_norm", normalised("energyLevel"))
 
 
@@ -174,7 +175,7 @@ def extract_trips_normalised(
 ) -> DataFrame:
     """Trip extraction on rescaled energies: differences, thresholds and stored energies are
     on the 0-100 scale of the day's fleet maximum; the order keeps the raw level."""
-    df = staged.join(day_maximum(staged), on="dd", how="inner")
+    df = staged.join(F.broadcast(day_maximum(staged)), on="dd", how="inner")
     return trips_from_gaps(
         classify_gaps(df, rules, per_day=True, slice_seconds=slice_seconds, energy=normalised)
     )

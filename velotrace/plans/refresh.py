@@ -24,7 +24,7 @@ import datetime as _dt
 import logging
 import os
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -124,9 +124,13 @@ def refresh_days(
     on_step: StepHook = _noop,
     run_gate: bool = True,
     normalize_energy: bool = False,
+    only: Collection[str] = tuple(schemas.TABLE_ORDER),
 ) -> DataFrame:
     """Run the daily job for ``days`` in one pass; returns (table_name, rows_for_day).
 
+    ``only`` names the tables to write, for a job that needs some of them; what they are made
+    from must be among them or written before.
+
     ``rules`` are the trip thresholds; with ``normalize_energy`` battery levels are rescaled
     to 0-100 against each day's fleet maximum before trips are derived.
 
@@ -140,102 +144,106 @@ def refresh_days(
     days = sorted(set(days))
 
     wh.mark_many(
-        [(t, d) for t in PER_DAY_ORDER for d in days] + [(t, None) for t in WHOLE_TABLES], "start"
+        [(t, d) for t in PER_DAY_ORDER if t in only for d in days]
+        + [(t, None) for t in WHOLE_TABLES if t in only],
+        "start",
     )
 
-    day_rows = delivered.where(F.col("dd").isin(days))
-    # Read twice (quarantine and staging); a narrow scan and filter is cheaper to repeat than to
-    # materialise the whole day.
-    judged = staging.with_reason(day_rows)
-    tables.replace_days(
-        spark,
-        judged.where(F.col("reason").isNotNull())
-        .select("src_file", "src_line", "sign", "dd", "reason")
-        .dropDuplicates(["src_file", "src_line"]),
-        wh.path("ping_quarantine"),
-        schemas.PING_QUARANTINE_SCHEMA,
-        days,
-        strict=False,
-    )
-    tables.replace_days(
-        spark,
-        judged.where(F.col("reason").isNull()),
-        wh.path("ping_staging"),
-        schemas.PING_STAGING_SCHEMA,
-        days,
-        strict=False,
-    )
-    wh.mark("ping_staging", days, "done")
-    on_step("ping_staging", days)
-
-    tables.full_refresh(spark, weather_days, wh.path("weather_staging"), schemas.WEATHER_STAGING_SCHEMA)
-    wh.mark("weather_staging", [None], "done")
-    on_step("weather_staging", [])
-
-    staged = wh.read("ping_staging", days)
-    derive = trips.extract_trips_normalised if normalize_energy else trips.extract_trips
-    derived = derive(staged, rules).withColumn(
-        "reason", trips.trip_quarantine_reason()
-    ).checkpoint()
-    tables.replace_days(
-        spark,
-        derived.where(F.col("reason").isNotNull()),
-        wh.path("trips_quarantine"),
-        schemas.TRIP_QUARANTINE_SCHEMA,
-        days,
-        strict=False,
-    )
-    tables.replace_days(
-        spark,
-        derived.where(F.col("reason").isNull()),
-        wh.path("trips_table"),
-        schemas.TRIPS_SCHEMA,
-        days,
-        strict=False,
-    )
-    wh.mark("trips_table", days, "done")
-    on_step("trips_table", days)
+    if "ping_staging" in only:
+        day_rows = delivered.where(F.col("dd").isin(days))
+        # Read twice (quarantine and staging); a narrow scan and filter is cheaper to repeat than to
+        # materialise the whole day.
+        judged = staging.with_reason(day_rows)
+        tables.replace_days(
+            spark,
+            judged.where(F.col("reason").isNotNull())
+            .select("src_file", "src_line", "sign", "dd", "reason")
+            .dropDuplicates(["src_file", "src_line"]),
+            wh.path("ping_quarantine"),
+            schemas.PING_QUARANTINE_SCHEMA,
+            days,
+        )
+        tables.replace_days(
+            spark,
+            judged.where(F.col("reason").isNull()),
+            wh.path("ping_staging"),
+            schemas.PING_STAGING_SCHEMA,
+            days,
+        )
+        wh.mark("ping_staging", days, "done")
+        on_step("ping_staging", days)
+
+    if "weather_staging" in only:
+        tables.full_refresh(spark, weather_days, wh.path("weather_staging"), schemas.WEATHER_STAGING_SCHEMA)
+        wh.mark("weather_staging", [None], "done")
+        on_step("weather_staging", [])
+
+    if "trips_table" in only:
+        staged = wh.read("ping_staging", days)
+        derive = trips.extract_trips_normalised if normalize_energy else trips.extract_trips
+        derived = derive(staged, rules).withColumn(
+            "reason", trips.trip_quarantine_reason()
+        ).checkpoint()
+        tables.replace_days(
+            spark,
+            derived.where(F.col("reason").isNotNull()),
+            wh.path("trips_quarantine"),
+            schemas.TRIP_QUARANTINE_SCHEMA,
+            days,
+        )
+        tables.replace_days(
+            spark,
+            derived.where(F.col("reason").isNull()),
+            wh.path("trips_table"),
+            schemas.TRIPS_SCHEMA,
+            days,
+        )
+        wh.mark("trips_table", days, "done")
+        on_step("trips_table", days)
 
-    weather_staging = wh.read("weather_staging")
-    conflicting = (
-        weather_duplicate_keys(weather_staging).where(F.col("distinct_rows") > 1).limit(20).collect()
-    )
-    for r in conflicting:
-        log.warning(
-            "weather key %s %s %s has %d distinct rows", r["date"], r["city"], r["country"],
-            r["distinct_rows"],
+    if "weather" in only:
+        weather_staging = wh.read("weather_staging")
+        conflicting = (
+            weather_duplicate_keys(weather_staging).where(F.col("distinct_rows") > 1)
         )
-    tables.full_refresh(
-        spark,
-        weather.transform_weather(weather_staging).checkpoint(),
-        wh.path("weather"),
-        schemas.WEATHER_SCHEMA,
-    )
-    wh.mark("weather", [None], "done")
-    on_step("weather", [])
-
-    enriched = metrics.trips_with_weather(wh.read("trips_table", days), weather_staging)
-    tables.replace_days(
-        spark,
-        metrics.aggregate_trips(enriched),
-        wh.path("trips_aggregate"),
-        schemas.TRIPS_AGGREGATE_SCHEMA,
-        days,
-        strict=False,
-    )
-    wh.mark("trips_aggregate", days, "done")
-    on_step("trips_aggregate", days)
-
-    tables.replace_days(
-        spark,
-        metrics.aggregate_base(wh.read("ping_staging", days)),
-        wh.path("base_aggregate"),
-        schemas.BASE_AGGREGATE_SCHEMA,
-        days,
-        strict=False,
-    )
-    wh.mark("base_aggregate", days, "done")
-    on_step("base_aggregate", days)
+        for r in conflicting.toLocalIterator():
+            log.warning(
+                "weather key %s %s %s has %d distinct rows", r["date"], r["city"], r["country"],
+                r["distinct_rows"],
+            )
+        tables.full_refresh(
+            spark,
+            weather.transform_weather(weather_staging).checkpoint(),
+            wh.path("weather"),
+            schemas.WEATHER_SCHEMA,
+        )
+        wh.mark("weather", [None], "done")
+        on_step("weather", [])
+
+    if "trips_aggregate" in only:
+        enriched = metrics.trips_with_weather(
+            wh.read("trips_table", days), wh.read("weather_staging")
+        )
+        tables.replace_days(
+            spark,
+            metrics.aggregate_trips(enriched),
+            wh.path("trips_aggregate"),
+            schemas.TRIPS_AGGREGATE_SCHEMA,
+            days,
+        )
+        wh.mark("trips_aggregate", days, "done")
+        on_step("trips_aggregate", days)
+
+    if "base_aggregate" in only:
+        tables.replace_days(
+            spark,
+            metrics.aggregate_base(wh.read("ping_staging", days)),
+            wh.path("base_aggregate"),
+            schemas.BASE_AGGREGATE_SCHEMA,
+            days,
+        )
+        wh.mark("base_aggregate", days, "done")
+        on_step("base_aggregate", days)
 
     if run_gate:
         require_non_empty(row_counts(spark, wh))
@@ -282,6 +290,7 @@ def backfill(
     rules: trips.TripRules = trips.TripRules(),
     on_step: StepHook = _noop,
     resume: bool = False,
+    normalize_energy: bool = False,
 ) -> DataFrame:
     """The daily job for every day from ``first`` to ``last`` in one run.
 
@@ -292,7 +301,10 @@ def backfill(
     days = day_range(first, last)
     todo = incomplete_days(spark, root, days) if resume else days
     if todo:
-        refresh_days(spark, delivered, weather_days, root, todo, rules, on_step, run_gate=False)
+        refresh_days(
+            spark, delivered, weather_days, root, todo, rules, on_step,
+            run_gate=False, normalize_energy=normalize_energy,
+        )
     wh = Warehouse(spark, root)
     require_non_empty(row_counts(spark, wh))
     return wh.read("trips_aggregate", days)
@@ -328,17 +340,21 @@ def recompute_late_days(
     root: str,
     file_day: str,
     rules: trips.TripRules = trips.TripRules(),
+    normalize_energy: bool = False,
 ) -> DataFrame:
     """After the files of delivery day ``file_day`` arrive, rewrite only the days they touch.
 
     ``delivered`` holds every delivered row so far (files up to and including ``file_day``).
     Affected days are the distinct ``dd`` of the new files' rows; each is rebuilt from all rows
-    delivered for it, which equals a full rebuild.  Returns (dd, new_rows).
+    delivered for it, which equals a full rebuild.  ``normalize_energy`` must be the setting that the
+    tables were written with.  Returns (dd, new_rows).
     """
     upto = delivered.where(file_day_of() <= file_day)
     new = upto.where(file_day_of() == file_day)
     affected = new.groupBy("dd").agg(F.count("*").alias("new_rows")).checkpoint()
     days = sorted(r["dd"] for r in affected.select("dd").collect())
     if days:
-        refresh_days(spark, upto, weather_days, root, days, rules)
+        refresh_days(
+            spark, upto, weather_days, root, days, rules, normalize_energy=normalize_energy
+        )
     return affected

@@ -49,7 +49,7 @@ def load_ping_day(
             .csv(ping_day_folder(files_root, day))
         )
         tables.replace_days(
-            spark, rows, staging_path, schemas.PING_STAGING_SCHEMA, [day], strict=False
+            spark, rows, staging_path, schemas.PING_STAGING_SCHEMA, [day]
         )
     return failures
 

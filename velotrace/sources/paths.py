@@ -1,6 +1,6 @@
 """Daily source files named by a path template.
 
-A template such as ``{year}/{month}/mobility-data-{date}.csv`` is filled per requested day with
+A template such as ``landing/pings/{date}/*.csv`` is filled per requested day with
 the year (``YYYY``), month (``MM``) and date (``YYYY-MM-DD``), giving one path per day.  The
 rendered list goes to one CSV scan, so every day's file is read in parallel.
 """
@@ -14,9 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from velotrace import schemas
 
-DEFAULT_PING_TEMPLATE = "{year}/{month}/mobility-data-{date}.csv"
 PING_CSV_OPTIONS = {"header": "true", "sep": ",", "quote": '"', "escape": '"', "mode": "FAILFAST"}
-WEATHER_CSV_OPTIONS = {"header": "true", "sep": ";", "mode": "FAILFAST"}
 
 
 def render(template: str, day: str) -> str:
@@ -24,12 +22,12 @@ def render(template: str, day: str) -> str:
     return template.format(year=d.strftime("%Y"), month=d.strftime("%m"), date=d.strftime("%Y-%m-%d"))
 
 
-def daily_paths(root: str, days: list[str], template: str = DEFAULT_PING_TEMPLATE) -> list[str]:
+def daily_paths(root: str, days: list[str], template: str) -> list[str]:
     return [os.path.join(root, render(template, d)) for d in sorted(set(days))]
 
 
 def read_daily_pings(
-    spark: SparkSession, root: str, days: list[str], template: str = DEFAULT_PING_TEMPLATE,
+    spark: SparkSession, root: str, days: list[str], template: str,
     options: dict[str, str] | None = None,
 ) -> DataFrame:
     """The comma-separated ping files of ``days`` under the 17-column staging schema."""
@@ -38,12 +36,3 @@ def read_daily_pings(
         .options(**{**PING_CSV_OPTIONS, **(options or {})})
         .csv(daily_paths(root, days, template))
     )
-
-
-def read_weather_file(spark: SparkSession, path: str, options: dict[str, str] | None = None):
-    """One semicolon-separated weather file under the 7-column staging schema."""
-    return (
-        spark.read.schema(schemas.WEATHER_STAGING_SCHEMA)
-        .options(**{**WEATHER_CSV_OPTIONS, **(options or {})})
-        .csv(path)
-    )

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -110,35 +111,30 @@ def replace_days(
     path: str,
     schema: T.StructType,
     days: list[str],
-    strict: bool = True,
 ) -> None:
     """Replace the given days of a ``dd``-partitioned table with the rows of ``df``.
 
-    With ``strict`` a row of a day that was not requested is refused (one extra pass over
-    ``df``); callers that filtered ``df`` to the days already pass ``strict=False``, and any
-    such row is then left out of the write.  A dynamic overwrite replaces exactly the days that
-    received rows; a requested day whose partition still holds only its old files afterwards
-    received none, and is overwritten with an empty partition (found by listing, not by a
-    second pass over the data).
+    A row of a day that was not requested fails the write with a ValueError and leaves the table
+    as it was.  A dynamic overwrite replaces exactly the days that received rows; a requested day
+    whose partition still holds only its old files afterwards received none, and is overwritten
+    with an empty partition (found by listing, not by a second pass over the data).
     """
     days = sorted(set(days))
     create_if_absent(spark, path, schema, partitioned=True)
     out = conform(df, schema)
-    if strict:
-        stray = out.where(~F.col("dd").isin(days)).select("dd").distinct().limit(20).collect()
-        if stray:
-            raise ValueError(f"rows for days that were not requested: {[r['dd'] for r in stray]}")
+    message = "row of a day that was not requested"
+    stray = F.raise_error(F.concat(F.lit(f"{message}: "), F.coalesce("dd", F.lit("null"))))
+    out = out.withColumn("dd", F.when(F.col("dd").isin(days), F.col("dd")).otherwise(stray))
     before = {d: day_files(spark, path, d) for d in days}
     # No repartition by day: a hot day would land in one task.  Each task writes its own
     # files per day instead.
-    (
-        out.where(F.col("dd").isin(days))
-        .sortWithinPartitions("dd")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("dd")
-        .parquet(path)
-    )
+    rows = out.sortWithinPartitions("dd").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    try:
+        rows.partitionBy("dd").parquet(path)
+    except PySparkException as error:
+        if message in str(error):
+            raise ValueError(f"{path}: {message}") from error
+        raise
     empty_schema = T.StructType([f for f in schema.fields if f.name != "dd"])
     for d in days:
         old = {f for f in before[d] if not f.startswith((".", "_"))}

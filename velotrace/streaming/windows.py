@@ -113,7 +113,7 @@ def upsert_by_day(
     old = tables.read_table(spark, path, schema, days)
     kept = old.join(upd.select(*keys), keys, "left_anti")
     merged = kept.unionByName(upd).checkpoint()
-    tables.replace_days(spark, merged, path, schema, days, strict=False)
+    tables.replace_days(spark, merged, path, schema, days)
 
 
 def _start(spark, source_dir, partials, sink_path, schema, keys, checkpoint_dir, on_batch):
