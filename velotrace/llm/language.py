@@ -21,7 +21,7 @@ from velotrace.shipping import ship_with_tasks
 ship_with_tasks(__name__)
 
 GRAMS = 1 << 15
-PIECE_SCORES = 16_000_000  # word scores held at once: words times languages
+HELD_SCORES = 5_000_000  # word scores searched together: words times languages
 UNKNOWN = "und"
 
 # First code point of each script range; letters below the first one are Latin.
@@ -99,15 +99,26 @@ class LanguageModel:
 
     def label(self, column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
         """First row, end row, language of each word, word offsets of the rows and word lengths."""
-        limit = max(1_000_000, 4 * PIECE_SCORES // max(1, len(self.languages)))
-        for a, b, text, starts, ends, rows in _pieces(column, min(limit, 8_000_000)):
+        held, words = [], 0
+        for a, b, text, starts, ends, rows in _pieces(column, 1_000_000):
             scores = np.zeros((len(starts), len(self.languages)), dtype=np.float32)
             if len(starts):
                 grams = _grams(text, starts, ends)
                 for k in range(len(self.languages)):
                     scores[:, k] = np.add.reduceat(self.scores[:, k][grams], starts)
                 scores += self.barred[_scripts(text, starts)]
-            yield a, b, self._best_path(scores, rows), rows, ends - starts
+            held.append((a, b, scores, np.diff(rows), ends - starts))
+            words += len(starts)
+            if words * len(self.languages) > HELD_SCORES:
+                yield self._labelled(held)
+                held, words = [], 0
+        if held:
+            yield self._labelled(held)
+
+    def _labelled(self, held: list[tuple]) -> tuple[int, int, np.ndarray, np.ndarray, np.ndarray]:
+        scores, counts, sizes = (np.concatenate([h[k] for h in held]) for k in (2, 3, 4))
+        rows = np.concatenate(([0], np.cumsum(counts)))
+        return held[0][0], held[-1][1], self._best_path(scores, rows), rows, sizes
 
     def _best_path(self, scores: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """The most likely language of each word; all rows of a piece advance together."""
@@ -155,7 +166,7 @@ def learn(docs: DataFrame, switch_penalty: float = 12.0) -> LanguageModel:
         for batch in batches:
             names = batch.column(1).dictionary_encode()
             of_row = names.indices.to_numpy(zero_copy_only=False)
-            for a, b, text, starts, ends, rows in _pieces(batch.column(0), 4_000_000):
+            for a, b, text, starts, ends, rows in _pieces(batch.column(0), 1_000_000):
                 if not len(starts):
                     continue
                 grams, scripts = _grams(text, starts, ends), _scripts(text, starts)
