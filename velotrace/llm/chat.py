@@ -11,11 +11,11 @@ import hashlib
 import json
 import re
 from collections.abc import Iterator
-from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from velotrace.shipping import ship_with_tasks
 
@@ -164,6 +164,7 @@ def digests(formatted: DataFrame, order: list[str]) -> DataFrame:
     hashes.  turns_sha256 covers role, line feed, text, line feed of each turn; loss_sha256 the
     unescaped texts under the loss mask.
     """
+    id_type = to_arrow_type(formatted.schema["conv_id"].dataType)
     names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,7 +175,11 @@ def digests(formatted: DataFrame, order: list[str]) -> DataFrame:
             n, turns, chars, loss, size = state
             done.append((conv, n, turns.hexdigest(), chars, loss.hexdigest(), size))
 
-        for batch in chain(batches):
+        def made() -> pa.RecordBatch:
+            ids, *columns = zip(*done)
+            return pa.RecordBatch.from_arrays([pa.array(ids, id_type), *map(pa.array, columns)], names)
+
+        for batch in batches:
             for key, whole, start, end in zip(*(c.to_pylist() for c in batch.columns)):
                 if state is None or key != conv:
                     if state:
@@ -189,11 +194,11 @@ def digests(formatted: DataFrame, order: list[str]) -> DataFrame:
                     state[3].update(text.encode())
                 state[4] += len(whole)
             if done:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*done)], names)
+                yield made()
                 done.clear()
         if state:
             close()
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*done)], names)
+            yield made()
 
     rows = formatted.where("formatted is not null").repartition("conv_id")
     rows = rows.sortWithinPartitions("conv_id", *order, "part", "role", "formatted")
