@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from velotrace.operators import approx, devices, models, reports, spatial, staging
+from velotrace.operators import approx, devices, fleet, models, reports, spatial, staging
 from velotrace.plans.trip_jobs import all_trips, staged
 from velotrace.session import checkpoint_root
 from velotrace.sources import tables
@@ -232,3 +232,23 @@ def ride_duration_by_weather_type(spark: SparkSession, data_dir: str) -> DataFra
     return reports.ride_duration_by_weather(
         staged(spark, data_dir), all_trips(spark, data_dir), _weather(spark, data_dir)
     )
+
+
+def battery_drain_by_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Battery used per ride minute per city and five-degree temperature band."""
+    return fleet.battery_drain_by_temperature(all_trips(spark, data_dir), _weather(spark, data_dir))
+
+
+def peak_concurrent_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most vehicles rented at the same moment per city and day."""
+    return fleet.peak_concurrent_rides(all_trips(spark, data_dir))
+
+
+def zone_stockouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours without a vehicle in the zones where rides start."""
+    return fleet.zone_stockouts(staged(spark, data_dir), all_trips(spark, data_dir))
+
+
+def dashboard_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trip numbers and durations at every level of place, type and time."""
+    return fleet.dashboard_totals(all_trips(spark, data_dir))
