@@ -222,22 +222,57 @@ def test_late_files_recompute_equals_full_rebuild(spark, sf0001):
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
 
 
-def test_path_template_and_positional_insert(spark):
-    from velotrace.sources import paths
-
-    template = "landing/pings/{date}/feed-{month}.csv"
-    assert paths.render(template, "2021-03-01") == "landing/pings/2021-03-01/feed-03.csv"
-    root = new_dir()
-    for day in ("2021-03-01", "2021-03-02"):
-        rel = paths.render(template, day)
-        os.makedirs(os.path.dirname(os.path.join(root, rel)), exist_ok=True)
-        with open(os.path.join(root, rel), "w", encoding="utf-8") as fh:
-            fh.write(HEADER + "\n" + GOOD.replace("2024-05-16", day).replace("2024-05", day[:7]).replace(",2024,", f",{day[:4]},") + "\n")
-    df = paths.read_daily_pings(spark, root, ["2021-03-01", "2021-03-02"], template)
-    assert sorted(r["dd"] for r in df.collect()) == ["2021-03-01", "2021-03-02"]
-    pos = tables.by_position(df.select([F.col(c).alias(f"c{i}") for i, c in enumerate(df.columns)]),
-                             schemas.PING_STAGING_SCHEMA)
-    assert pos.columns == schemas.PING_COLUMNS and pos.count() == 2
+def test_dated_files_load_by_position_and_repeat(spark):
+    from velotrace.sources import loaders, paths
+
+    template = "{year}/feed-{date}.csv"
+    assert paths.render(template, "2021-03-01") == "2021/feed-2021-03-01.csv"
+    root, out = new_dir(), new_dir()
+    first, later = (
+        GOOD.replace("2024-05-16", day).replace("2024-05", day[:7]).replace(",2024,", f",{day[:4]},")
+        for day in ("2021-03-01", "2021-03-02")
+    )
+    os.makedirs(f"{root}/2021")
+
+    def deliver(day, *lines):
+        with open(f"{root}/2021/feed-{day}.csv", "w", encoding="utf-8") as fh:
+            fh.write("\n".join([",".join(reversed(HEADER.split(","))), *lines]) + "\n")
+
+    deliver("2021-03-01", first, first)
+    deliver("2021-03-02", later, first, "," + later.split(",", 1)[1])
+    days = ["2021-03-01", "2021-03-02", "2021-03-03"]
+
+    def load(some):
+        got = loaders.load_dated_files(spark, root, some, template, f"{out}/staging", f"{out}/rejected")
+        staged = tables.read_table(spark, f"{out}/staging", schemas.PING_STAGING_SCHEMA)
+        return sorted(tuple(r) for r in got.collect()), sorted(r["dd"] for r in staged.collect())
+
+    report = [(days[0], True, 2, 2, 0, 0), (days[1], True, 3, 2, 1, 1), (days[2], False, 0, 0, 0, 0)]
+    dates = [days[0]] * 3 + [days[1]]
+    assert load(days) == (report, dates)
+    assert load(days[1:]) == (report[1:], dates)
+    assert spark.read.parquet(f"{out}/rejected").count() == 1
+    deliver("2021-03-02", later)  # a corrected file without the late row
+    assert load(days[1:])[1] == [days[0]] * 2 + [days[1]]
+
+
+def test_staging_merges_write_touched_days_only(spark, sf0001):
+    from velotrace.operators import staging, upsert
+
+    pings = staging.staged_pings(tables.read_delivered_pings(spark, sf0001))
+    one, two = new_dir(), new_dir()
+    parts = [pings.where(f"dd {test} '2024-05-10'") for test in ("<", ">=")]
+    for part in parts:
+        upsert.merge_staging(spark, one, part)
+    kept = tables.newest(spark, one, upsert.DAY_OF_TIME)
+    assert {where.split("/")[-2] for where in kept.values()} == {"v000000001", "v000000002"}
+    for part in (*parts[::-1], parts[0]):
+        upsert.merge_staging(spark, two, part)
+    a, b = upsert.read_staging(spark, one), upsert.read_staging(spark, two)
+    assert a.count() and a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    # A version whose write was cut off does not count.
+    os.makedirs(f"{one}/v000000003/{upsert.DAY_OF_TIME}=19850")
+    assert tables.newest(spark, one, upsert.DAY_OF_TIME) == kept
 
 
 def test_normalise_with_lower_bound(spark):

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from velotrace.functions import grid_cell
-from velotrace.operators.reports import not_null_island, rides_of
+from velotrace.operators.reports import not_null_island, ride_distance, rides_of
 from velotrace.operators.weather import transform_weather
 
 
@@ -44,6 +44,32 @@ def battery_drain_by_temperature(trips: DataFrame, weather_staging: DataFrame, b
     )
 
 
+def battery_cycles(trips: DataFrame, least_gain: float = 10) -> DataFrame:
+    """What each vehicle delivers between two recharges: rides, minutes, distance and battery used.
+
+    A recharge is a charge or maintenance stop that gains ``least_gain`` points or more.  ``trips``
+    are linked across midnight.  The windows hold one vehicle's trips, of which there are at most
+    576 a day however many pings share its sign, since a trip lasts at least 150 seconds.
+    """
+    recharge = F.col("type").isin("charge", "maintenance") & (F.col("energyLevel_diff") >= least_gain)
+    vehicle = Window.partitionBy("sign")
+    numbered = trips.withColumn("recharges", F.count_if(recharge).over(vehicle)).withColumn(
+        "cycle",
+        F.count_if(recharge).over(vehicle.orderBy("end_time").rowsBetween(Window.unboundedPreceding, 0)).cast("int"),
+    )
+    cycles = ride_distance(numbered).groupBy("sign", "cycle", "recharges").agg(
+        F.count("*").alias("rides"),
+        (F.sum("time_diff") / 60).alias("ride_minutes"),
+        (F.sum("distance_m") / 1000).alias("ride_km"),
+        (F.lit(0.0) - F.sum("energyLevel_diff")).alias("energy_used"),
+    )
+    return cycles.select(
+        "sign", "cycle", "rides", "ride_minutes", "ride_km", "energy_used",
+        F.try_divide("ride_km", "energy_used").alias("km_per_point"),
+        ((F.col("cycle") > 0) & (F.col("cycle") < F.col("recharges"))).alias("complete"),
+    )
+
+
 def peak_concurrent_rides(trips: DataFrame) -> DataFrame:
     """The most rides under way in one second per city and day, when first and for how long.
 

@@ -189,4 +189,6 @@ def trip_quarantine_reason() -> Column:
         .when(F.octet_length("category") > 15, "width_category")
         .when(F.octet_length("city") > 25, "width_city")
         .when(F.octet_length("country") > 25, "width_country")
+        # Only rescaled levels can be missing: a day whose fleet maximum is 0 has no scale.
+        .when(F.col("start_energy").isNull() | F.col("end_energy").isNull(), "null_energy")
     )

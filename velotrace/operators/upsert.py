@@ -6,8 +6,9 @@ order" is associative, commutative and idempotent, the table does not depend on
 the merges or on repeats.  The winner is chosen with an aggregation (``max`` of a struct led by
 the order), which Spark combines per task before shuffling on the key.
 
-The merged result is checkpointed into the shared checkpoint folder before it replaces the
-stored table, so the overwrite never reads the files it is replacing.
+A merge writes its result as a new version beside the stored one and readers switch to it when it
+is complete, so a crash loses nothing.  Staging is split by the UTC day of ``time``, and a merge
+writes only the days of its new rows.
 """
 
 from __future__ import annotations
@@ -45,28 +46,15 @@ STATE_SCHEMA = (
 )
 
 
-def merge_vehicle_state(spark: SparkSession, state_path: str, pings: DataFrame) -> None:
+def read_vehicle_state(spark: SparkSession, path: str) -> DataFrame:
+    return tables.read_newest(spark, list(tables.newest(spark, path).values()), STATE_SCHEMA)
+
+
+def merge_vehicle_state(spark: SparkSession, path: str, pings: DataFrame) -> None:
     """Upsert by sign: the stored state and the new pings compete, the later ping wins."""
-    if tables.exists(spark, state_path):
-        old = spark.read.schema(STATE_SCHEMA).parquet(state_path).select(
-            "sign",
-            "city",
-            "country",
-            F.col("last_time").alias("time"),
-            "energyLevel",
-            "lat",
-            "lng",
-            F.col("last_dd").alias("dd"),
-        )
-    else:
-        old = spark.createDataFrame(
-            [],
-            "sign string, city string, country string, time int, energyLevel int, "
-            "lat float, lng float, dd string",
-        )
-    new = pings.select("sign", "city", "country", "time", "energyLevel", "lat", "lng", "dd")
-    merged = vehicle_state(old.unionByName(new)).checkpoint()
-    merged.write.mode("overwrite").parquet(state_path)
+    old = read_vehicle_state(spark, path).withColumnsRenamed({"last_time": "time", "last_dd": "dd"})
+    merged = vehicle_state(old.unionByName(pings.select(*old.columns)))
+    tables.write_version(spark, merged, path)
 
 
 def latest_readings(pings: DataFrame) -> DataFrame:
@@ -79,11 +67,22 @@ def latest_readings(pings: DataFrame) -> DataFrame:
                       for c in cols])
 
 
-def merge_staging(spark: SparkSession, staging_path: str, pings: DataFrame) -> None:
+DAY_OF_TIME = "utc_day"
+
+
+def read_staging(spark: SparkSession, path: str) -> DataFrame:
+    where = tables.newest(spark, path, DAY_OF_TIME).values()
+    return tables.read_newest(spark, list(where), schemas.DELIVERED_PINGS_SCHEMA)
+
+
+def merge_staging(spark: SparkSession, path: str, pings: DataFrame) -> None:
     """Upsert by (sign, time): re-sent and corrected readings replace earlier deliveries."""
-    if tables.exists(spark, staging_path):
-        old = spark.read.schema(schemas.DELIVERED_PINGS_SCHEMA).parquet(staging_path)
-    else:
-        old = spark.createDataFrame([], schemas.DELIVERED_PINGS_SCHEMA)
-    merged = latest_readings(old.unionByName(pings.select(*schemas.DELIVERED_PING_COLUMNS)))
-    merged.checkpoint().write.mode("overwrite").parquet(staging_path)
+    day = F.floor(F.col("time") / 86400)
+    new = pings.select(*schemas.DELIVERED_PING_COLUMNS)
+    touched = {f"{DAY_OF_TIME}={r[0]}" for r in new.select(day).distinct().collect()}  # calendar days
+    stored = tables.newest(spark, path, DAY_OF_TIME)
+    old = tables.read_newest(
+        spark, [where for name, where in stored.items() if name in touched], schemas.DELIVERED_PINGS_SCHEMA
+    )
+    merged = latest_readings(old.unionByName(new)).withColumn(DAY_OF_TIME, day)
+    tables.write_version(spark, merged, path, DAY_OF_TIME)

@@ -8,7 +8,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velotrace import schemas
 from velotrace.operators import staging, upsert
 from velotrace.plans.refresh import file_day_of
 from velotrace.session import fresh_dir
@@ -28,7 +27,7 @@ def vehicle_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     ).checkpoint()
     for day in _file_days(staged):
         upsert.merge_vehicle_state(spark, path, staged.where(F.col("_fday") == day))
-    return spark.read.schema(upsert.STATE_SCHEMA).parquet(path)
+    return upsert.read_vehicle_state(spark, path)
 
 
 def staging_ping_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,4 +38,4 @@ def staging_ping_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     ).checkpoint()
     for day in _file_days(staged):
         upsert.merge_staging(spark, path, staged.where(F.col("_fday") == day).drop("_fday"))
-    return spark.read.schema(schemas.DELIVERED_PINGS_SCHEMA).parquet(path)
+    return upsert.read_staging(spark, path)

@@ -116,8 +116,8 @@ def _noop(table: str, days: list[str]) -> None:
 
 def refresh_days(
     spark: SparkSession,
-    delivered: DataFrame,
-    weather_days: DataFrame,
+    delivered: DataFrame | None,
+    weather_days: DataFrame | None,
     root: str,
     days: list[str],
     rules: trips.TripRules = trips.TripRules(),
@@ -129,7 +129,7 @@ def refresh_days(
     """Run the daily job for ``days`` in one pass; returns (table_name, rows_for_day).
 
     ``only`` names the tables to write, for a job that needs some of them; what they are made
-    from must be among them or written before.
+    from must be among them or written before.  Deliveries that no named table needs may be None.
 
     ``rules`` are the trip thresholds; with ``normalize_energy`` battery levels are rescaled
     to 0-100 against each day's fleet maximum before trips are derived.
@@ -310,6 +310,64 @@ def backfill(
     return wh.read("trips_aggregate", days)
 
 
+def correct_weather(spark: SparkSession, weather_days: DataFrame, root: str) -> DataFrame:
+    """Take a new weather file into tables written with an older one.
+
+    Rewrites the trip aggregates of the days on which a trip's weather label changed, then both
+    weather tables, and returns the rewritten aggregate rows.  The weather tables come last: a run
+    that stops before them finds the same days again.
+    """
+    wh = Warehouse(spark, root)
+    keys = metrics.WEATHER_KEYS
+    old, new = (weather.weather_labels(w) for w in (wh.read("weather_staging"), weather_days))
+    changed = old.exceptAll(new).unionByName(new.exceptAll(old)).select(*keys).distinct()
+    affected = wh.read("trips_table").join(changed, keys, "left_semi").select("dd").distinct()
+    days = sorted(r["dd"] for r in affected.collect())
+    if days:
+        wh.mark("trips_aggregate", days, "start")
+        enriched = metrics.trips_with_weather(wh.read("trips_table", days), weather_days)
+        tables.replace_days(
+            spark, metrics.aggregate_trips(enriched), wh.path("trips_aggregate"), schemas.TRIPS_AGGREGATE_SCHEMA, days
+        )
+        wh.mark("trips_aggregate", days, "done")
+    refresh_days(spark, None, weather_days, root, [], run_gate=False, only=WHOLE_TABLES)
+    return wh.read("trips_aggregate", days)
+
+
+def reconcile(spark: SparkSession, delivered: DataFrame, root: str) -> DataFrame:
+    """Account for every delivered ping and derived trip in the written tables, per day.
+
+    A day is balanced when no row was lost or doubled on the way.  A trip whose day and city have
+    weather reports with different means counts once for each in the aggregates, which shows here.
+    """
+    wh = Warehouse(spark, root)
+    judged = staging.with_reason(delivered)
+    one = F.lit(1)
+    counted = {
+        "delivered": (judged, one),
+        "staged": (wh.read("ping_staging"), one),
+        "rejected": (judged.where("reason is not null"), one),
+        "trips_derived": (trips.extract_trips(staging.staged_pings(delivered)), one),
+        "trips_stored": (wh.read("trips_table"), one),
+        "trips_rejected": (wh.read("trips_quarantine"), one),
+        "trips_aggregated": (wh.read("trips_aggregate"), F.col("trips_num")),
+    }
+    counts = None
+    for name, (rows, weight) in counted.items():
+        part = rows.groupBy("dd").agg(F.sum(weight).cast("bigint").alias("rows")).select("dd", F.lit(name).alias("name"), "rows")
+        counts = part if counts is None else counts.unionByName(part)
+    wide = counts.groupBy("dd").agg(
+        *[F.coalesce(F.sum(F.when(F.col("name") == name, F.col("rows"))), F.lit(0)).alias(name) for name in counted]
+    )
+    return wide.withColumn(
+        "balanced",
+        F.expr(
+            "delivered = staged + rejected and trips_derived = trips_stored + trips_rejected"
+            " and trips_aggregated = trips_stored"
+        ),
+    )
+
+
 def table_day_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows per table and day; whole-table tables report a null day and their total."""
     wh = Warehouse(spark, root)

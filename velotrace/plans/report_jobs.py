@@ -8,9 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from velotrace.operators import approx, devices, fleet, models, reports, spatial, staging
+from velotrace.operators import approx, devices, fleet, models, reports, spatial, staging, trips
 from velotrace.plans.trip_jobs import all_trips, staged
-from velotrace.session import checkpoint_root
+from velotrace.session import checkpoint_root, stored
 from velotrace.sources import tables
 
 
@@ -23,8 +23,11 @@ def _weather(spark, data_dir):
 
 
 def quarantine_bad_pings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delivered lines that break a staging constraint, with the first broken rule."""
-    return staging.rejected_pings(_delivered(spark, data_dir))
+    """The quarantine table of delivered lines that break a staging constraint, with the first broken
+    rule; the other rows go to staging unchanged."""
+    delivered = _delivered(spark, data_dir)
+    stored(spark, staging.staged_pings(delivered), "ping_staging")
+    return stored(spark, staging.rejected_pings(delivered), "ping_quarantine")
 
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -252,3 +255,9 @@ def zone_stockouts(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trip numbers and durations at every level of place, type and time."""
     return fleet.dashboard_totals(all_trips(spark, data_dir))
+
+
+def battery_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rides, distance and battery used between two recharges of a vehicle, to find worn batteries."""
+    sound = staged(spark, data_dir).where("energyLevel between 0 and 100 and not (lat = 0 and lng = 0)")
+    return fleet.battery_cycles(trips.extract_trips(sound, per_day=False))

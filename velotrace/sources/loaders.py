@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velotrace import schemas
-from velotrace.sources import landing, tables
+from velotrace.operators import staging
+from velotrace.session import stored
+from velotrace.sources import landing, paths, tables
 
 PING_CSV = {"header": "true", "sep": ",", "quote": '"', "escape": '"', "mode": "FAILFAST"}
 WEATHER_CSV = {"header": "true", "sep": ";", "mode": "FAILFAST"}
@@ -77,6 +79,41 @@ def load_weather_file(
     return failures
 
 
+def load_dated_files(
+    spark: SparkSession, root: str, days: list[str], template: str, staging_path: str, quarantine_path: str
+) -> DataFrame:
+    """Load the ping files of ``days``, found by a path template, and report what each day delivered.
+
+    Rows that meet the staging rules go to staging under their own day, the others to quarantine
+    with their reason.  Both tables also keep the delivery day apart, and a load replaces all rows of
+    its delivery days, so loading a day again adds and loses nothing.  A day without a file is
+    reported and leaves the tables as they are.
+    """
+    rows = paths.read_dated_pings(spark, root, days, template)
+    report = spark.createDataFrame([(day,) for day in sorted(set(days))], "day string")
+    if rows is None:
+        none = F.lit(0).cast("bigint")
+        return report.select(
+            "day", F.lit(False).alias("file_found"),
+            *[none.alias(c) for c in ("rows_read", "rows_loaded", "rows_rejected", "late_rows")],
+        )
+    judged = stored(spark, staging.with_reason(rows), "dated-files")
+    found = [day for day in sorted(set(days)) if tables.exists(spark, os.path.join(root, paths.render(template, day)))]
+    good = judged.where("reason is null").drop("reason").withColumnRenamed("day", "delivered_on")
+    bad = judged.where("reason is not null").withColumnRenamed("day", "delivered_on")
+    tables.replace_parts(spark, good, staging_path, ["delivered_on", "dd"], found)
+    tables.replace_parts(spark, bad, quarantine_path, ["delivered_on"], found)
+    passed = F.col("reason").isNull()
+    counts = judged.groupBy("day").agg(
+        F.count("*").alias("rows_read"),
+        F.count_if(passed).alias("rows_loaded"),
+        F.count_if(~passed).alias("rows_rejected"),
+        F.count_if(passed & (F.col("dd") != F.col("day"))).alias("late_rows"),
+    )
+    report = report.withColumn("file_found", F.col("day").isin(found))
+    return report.join(counts, "day", "left").fillna(0)
+
+
 def ingest_ping_lines(
     spark: SparkSession, lines: DataFrame, staging_path: str, quarantine_path: str
 ) -> DataFrame:

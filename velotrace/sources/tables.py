@@ -62,16 +62,58 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, os.path.join(path, "_SUCCESS"))
 
 
+def folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``, sorted; none when it is missing."""
+    fs, jpath = _fs(spark, path)
+    if not fs.exists(jpath):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory())
+
+
+def write_version(spark: SparkSession, df: DataFrame, path: str, part: str | None = None) -> None:
+    """Write ``df`` beside the earlier versions of the table in ``path``.
+
+    Readers see it only once its write is complete, so a crash leaves the version before it in
+    place.  With ``part`` a version may hold some values of that column only; the others stay as
+    older versions have them.  Old versions are kept until whoever owns the table deletes them.
+    """
+    last = max((int(name[1:]) for name in folders(spark, path)), default=0)
+    rows = df.write.partitionBy(part) if part else df.write
+    rows.parquet(os.path.join(path, f"v{last + 1:09d}"))
+
+
+def newest(spark: SparkSession, path: str, part: str | None = None) -> dict[str, str]:
+    """The folder that holds the newest complete rows of each value of ``part``, by its name
+    (without ``part``: of the whole table, by an empty name)."""
+    found = {}
+    for version in folders(spark, path):
+        where = os.path.join(path, version)
+        if is_complete(spark, where):
+            found |= {p: os.path.join(where, p) for p in folders(spark, where)} if part else {"": where}
+    return found
+
+
+def read_newest(spark: SparkSession, where: list[str], schema: T.StructType | str) -> DataFrame:
+    """The rows of folders found by :func:`newest`; an empty table when there are none."""
+    if not where:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*where)
+
+
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select the schema's columns by name, in its order, cast to its types."""
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def by_position(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Take a query result's columns by position as the table's columns, cast to its types."""
+    """Take a table's columns by position as those of ``schema``, cast to its types.
+
+    A value that is not of its column's type becomes null.
+    """
     if len(df.columns) != len(schema.fields):
         raise ValueError(f"expected {len(schema.fields)} columns, got {len(df.columns)}")
-    return conform(df.toDF(*schema.names), schema)
+    named = df.toDF(*schema.names)
+    return named.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def create_if_absent(
@@ -97,12 +139,17 @@ def read_table(
     return df.select(*schema.names)
 
 
-def day_files(spark: SparkSession, path: str, day: str) -> set[str]:
-    """Names of the data files currently in one day's partition (a metadata listing)."""
-    fs, jpath = _fs(spark, os.path.join(path, f"dd={day}"))
+def files_in(spark: SparkSession, folder: str) -> set[str]:
+    """Names of the data files in a partition's folder (a metadata listing)."""
+    fs, jpath = _fs(spark, folder)
     if not fs.exists(jpath):
         return set()
-    return {str(st.getPath().getName()) for st in fs.listStatus(jpath)}
+    names = {str(st.getPath().getName()) for st in fs.listStatus(jpath)}
+    return {name for name in names if not name.startswith((".", "_"))}
+
+
+def day_files(spark: SparkSession, path: str, day: str) -> set[str]:
+    return files_in(spark, os.path.join(path, f"dd={day}"))
 
 
 def replace_days(
@@ -137,9 +184,7 @@ def replace_days(
         raise
     empty_schema = T.StructType([f for f in schema.fields if f.name != "dd"])
     for d in days:
-        old = {f for f in before[d] if not f.startswith((".", "_"))}
-        now = {f for f in day_files(spark, path, d) if not f.startswith((".", "_"))}
-        if old and now == old:
+        if before[d] and before[d] == day_files(spark, path, d):
             (
                 spark.createDataFrame([], empty_schema)
                 .write.mode("overwrite")
@@ -147,6 +192,28 @@ def replace_days(
             )
 
 
+def replace_parts(spark: SparkSession, df: DataFrame, path: str, by: list[str], values: list[str]) -> None:
+    """Replace all rows whose first partition column ``by[0]`` has one of ``values``.
+
+    ``df`` holds the new rows.  Partitions below such a value that receive none are emptied.
+    """
+    def files() -> dict[str, set[str]]:
+        found = {}
+        for value in values:
+            top = os.path.join(path, f"{by[0]}={value}")
+            for below in folders(spark, top) if len(by) > 1 else [""]:
+                found[os.path.join(top, below)] = files_in(spark, os.path.join(top, below))
+        return found
+
+    before = files()
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
+    now = files()
+    rest = T.StructType([f for f in df.schema.fields if f.name not in by])
+    for part, names in before.items():
+        if names and names == now[part]:
+            spark.createDataFrame([], rest).write.mode("overwrite").parquet(part)
+
+
 def full_refresh(spark: SparkSession, df: DataFrame, path: str, schema: T.StructType) -> None:
     """Replace the whole table with ``df`` under the declared schema."""
     conform(df, schema).write.mode("overwrite").option(
