@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from velotrace.operators import approx, devices, fleet, models, reports, spatial, staging, trips
+from velotrace.operators import approx, devices, fleet, models, rebalancing, reports, spatial, staging, trips
 from velotrace.plans.trip_jobs import all_trips, staged
 from velotrace.session import checkpoint_root, stored
 from velotrace.sources import tables
@@ -261,3 +261,8 @@ def battery_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rides, distance and battery used between two recharges of a vehicle, to find worn batteries."""
     sound = staged(spark, data_dir).where("energyLevel between 0 and 100 and not (lat = 0 and lng = 0)")
     return fleet.battery_cycles(trips.extract_trips(sound, per_day=False))
+
+
+def rebalancing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicles to drive back each day, from cells that rides filled to the nearest they emptied."""
+    return rebalancing.rebalancing_plan(all_trips(spark, data_dir))
