@@ -118,6 +118,7 @@ def test_decontamination_against_brute_force(spark):
     items = [prose(100 + i, n) for i, n in enumerate([3, 5, 12, 30, 60])]
     texts = [None, "", prose(1, 200), *(f"{prose(i, 40)} {t.upper()}, {prose(i + 50, 40)}" for i, t in enumerate(items))]
     texts += [items[4].rsplit(" ", 2)[0], items[4].rsplit(" ", 30)[0], items[3]]
+    texts += [" ".join(["first", *items[3].split()[1:-1], "last"]), " ".join(["first", *items[4].split()[1:-1], "last"])]
     bench = spark.createDataFrame([*enumerate(items), (9, None), (10, "")], "item_id bigint, text string")
     docs = frame(spark, texts)
     found = {(r.doc_id, r.item_id) for r in contamination.leaks(docs, bench).collect()}
@@ -129,9 +130,8 @@ def test_decontamination_against_brute_force(spark):
         windows = [grams(doc[i : i + len(item)]) for i in range(max(0, len(doc) - len(item)) + 1)]
         return max((len(w & grams(item)) / len(w | grams(item)) for w in windows), default=0)
 
-    # Windows at the end of a shorter text are no item-sized windows, so such texts are left out.
-    want = {(i, j) for i, d in enumerate(words) for j, t in enumerate(items) if len(d) >= len(t.split()) and best(d, t.split()) >= 0.8}
-    assert want and found == want
+    want = {(i, j) for i, d in enumerate(words) for j, t in enumerate(items) if best(d, t.split()) >= 0.8}
+    assert {(8, 4), (11, 3), (12, 4)} <= want and found == want
     clean = contamination.without_leaks(docs, bench)
     assert sorted(r.doc_id for r in clean.collect()) == sorted(set(range(len(texts))) - {i for i, _ in want})
 

@@ -1,7 +1,7 @@
 """Find benchmark items inside documents and take the documents that hold them out of a corpus.
 
 Windows of an item's size are taken from each text, fingerprinted with SimHash and looked up
-among the items of that size.  With ``max_bits + 1`` blocks per fingerprint, two fingerprints
+among the items of that size; a text shorter than the item is one window.  With ``max_bits + 1`` blocks per fingerprint, two fingerprints
 within ``max_bits`` bits agree in at least one block, so the lookup by blocks misses none of
 them.  The weighted Jaccard similarity of the word shingles then decides.
 """
@@ -99,8 +99,10 @@ class Items:
         """(row, item, similarity) of windows in one piece of text.
 
         Sliding a window to the right until it begins with a shingle of some item, or to the left
-        until it ends with one, never takes a shared shingle out of it.  So only windows that
-        begin or end at such a shingle are looked at, and only those with enough of them.
+        until it ends with one, never takes a shared shingle out of it; at an end of the text it
+        stops.  So only windows that begin or end at such a shingle or at an end of the text are
+        looked at, and only those with enough such shingles.  A text shorter than the item is
+        compared as a whole.
         """
         for length, known in self.known.items():
             counts = np.diff(rows)
@@ -118,19 +120,21 @@ class Items:
                 if own != length:
                     continue
                 at = hits[np.isin(bags[hits], members)]
-                starts = np.unique(np.concatenate((at, at - size + 1)))
+                row = np.searchsorted(bounds, at, side="right") - 1
+                last = np.maximum(bounds[row + 1] - size, bounds[row])
+                starts = np.unique(np.concatenate((np.minimum(at, last), np.maximum(at - size + 1, bounds[row]))))
                 row = np.searchsorted(bounds, starts, side="right") - 1
-                fits = (starts >= 0) & (row >= 0)
-                fits[fits] &= starts[fits] + size <= bounds[np.minimum(row[fits] + 1, len(bounds) - 1)]
-                inside = np.searchsorted(at, starts + size) - np.searchsorted(at, starts)
-                fits &= inside * (1 + self.similarity) >= 2 * size * self.similarity - 1e-9
-                starts, row = starts[fits], row[fits]
+                ends = np.minimum(starts + size, bounds[row + 1])
+                inside = np.searchsorted(at, ends) - np.searchsorted(at, starts)
+                fits = inside * (1 + self.similarity) >= (size + ends - starts) * self.similarity - 1e-9
+                starts, row, widths = starts[fits], row[fits], (ends - starts)[fits]
                 if not len(starts):
                     continue
-                windows = bags[starts[:, None] + np.arange(size)]
-                prints = majority_bits(windows.ravel(), np.full(len(starts), size)).tolist()
+                cuts = np.concatenate(([0], np.cumsum(widths)))
+                windows = bags[np.repeat(starts - cuts[:-1], widths) + np.arange(cuts[-1])]
+                prints = majority_bits(windows, widths).tolist()
                 for k, value in enumerate(prints):
-                    for item, likeness in self.near(length, size, windows[k], value):
+                    for item, likeness in self.near(length, size, windows[cuts[k] : cuts[k + 1]], value):
                         yield int(row[k]), item, likeness
 
 
