@@ -80,25 +80,26 @@ def test_line_dedup_against_brute_force(spark):
         return " ".join([words[:i] + words[i + 1 :], words[:i] + ["new"] + words[i:], words[:i] + ["new"] + words[i + 1 :]][rng.randrange(3)])
 
     texts = ["\n".join(rng.choice([x, edited(x), edited(edited(x)), x.upper(), "short"]) for x in rng.sample(base, 6)) for _ in range(60)]
+    texts += ["two words\n \nTwo  words\ntwo word", "今日は天気がとても良いです\n今日は天気がとても悪いです\n明日は雨が降るでしょう", "良い\n悪い\n良い"]
     docs = frame(spark, [None, "", "\n\n", *texts])
 
     def near(a, b):
         a, b = sorted((a, b), key=len)
         if a == b:
             return True
-        if len(b) - len(a) > 1:
+        if len(b) - len(a) > 1 or len(a) < 5:
             return False
         i = next((k for k in range(len(a)) if a[k] != b[k]), len(a))
         return a[i + (len(a) == len(b)) :] == b[i + 1 :]
 
-    all_lines = [((r.doc_id, i), tuple(x.lower().split())) for r in docs.collect() for i, x in enumerate((r.text or "").split("\n"))]
-    all_lines = sorted(x for x in all_lines if len(x[1]) >= 5)
+    all_lines = [((r.doc_id, i), tuple(re.sub("([぀-ヿ一-鿿])", r" \1 ", x.lower()).split())) for r in docs.collect() for i, x in enumerate((r.text or "").split("\n"))]
+    all_lines = sorted(x for x in all_lines if x[1])
     gone = {p for k, (p, w) in enumerate(all_lines) if any(near(w, v) for _, v in all_lines[:k])}
     got = lines.drop_repeated_lines(spark, docs)
     for before, after in zip(docs.orderBy("doc_id").collect(), got.orderBy("doc_id").collect()):
         kept = None if before.text is None else "\n".join(x for i, x in enumerate(before.text.split("\n")) if (before.doc_id, i) not in gone)
         assert after.text == kept and after.key == "k"
-    assert gone
+    assert {(63, 2), (64, 1), (65, 2)} <= gone
 
 
 def test_minhash_estimates_similarity(spark):

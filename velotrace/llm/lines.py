@@ -19,9 +19,14 @@ from velotrace.session import stored
 BROADCAST_ROWS = 200_000  # rows of a few longs; a larger side is joined by a shuffle
 
 
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese characters: their words have no blanks between them.
+UNSPACED = r"([\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}])"
+
+
 def _normal(line: Column) -> Column:
-    """The line in lower case with single spaces between its words."""
-    return F.regexp_replace(F.btrim(F.lower(line), F.lit(" \t\r\f\v")), r"[ \t\r\f\x0b]{2,}|[\t\r\f\x0b]", " ")
+    """The line in lower case with single spaces between its words; an UNSPACED character is a word."""
+    line = F.regexp_replace(F.lower(line), UNSPACED, " $1 ")
+    return F.regexp_replace(F.btrim(line, F.lit(" \t\r\f\v")), r"[ \t\r\f\x0b]{2,}|[\t\r\f\x0b]", " ")
 
 
 def _small(df: DataFrame, rows: int) -> DataFrame:
@@ -58,16 +63,17 @@ def _outer_parts(line: Column, n: Column) -> Column:
 
 
 def _lines(docs: DataFrame, min_words: int) -> DataFrame:
-    """One row for each line: where it stands, and, from ``min_words`` words on, its keys."""
+    """One row for each line: where it stands, its keys unless it is empty, and, from ``min_words``
+    words on, the parts by which lines within one edit are found."""
     split = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.split("text", "\n").alias("lines"))
     lines = split.select("doc_id", "text_key", F.posexplode("lines").alias("line_no", "line"))
     lines = lines.withColumn("line", _normal(F.col("line")))
     n = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1
-    long = F.col("n") >= min_words
+    filled, long = F.col("line") != "", F.col("n") >= min_words
     return lines.select("*", n.alias("n")).select(
         F.struct("doc_id", "line_no", "text_key").alias("place"),
-        F.when(long, F.xxhash64("line")).alias("line_key"),
-        F.when(long, F.hash("line")).alias("check_key"),
+        F.when(filled, F.xxhash64("line")).alias("line_key"),
+        F.when(filled, F.hash("line")).alias("check_key"),
         F.when(long, _outer_parts(F.col("line"), F.col("n"))).alias("parts"),
     )
 
@@ -173,10 +179,11 @@ def _with_earlier_neighbour(lines: DataFrame) -> DataFrame:
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, min_words: int = 5) -> DataFrame:
     """``docs`` with text lines removed that repeat an earlier line up to one word.
 
-    Lines are ordered by doc_id and place.  Words are compared in lower case, white space does
-    not count, and lines of fewer than ``min_words`` words always stay, since short lines repeat
-    without being copies.  A line goes when an earlier line equals it or lies within one edit,
-    whether or not that line itself stays.  All columns are kept, with ``lines_removed`` added;
+    Lines are ordered by doc_id and place.  Words are compared in lower case and white space does
+    not count; in scripts without blanks each character is a word.  A line goes when an earlier
+    line equals it or lies within one edit, whether or not that line itself stays.  Lines of fewer
+    than ``min_words`` words go only when an earlier line equals them, since another word makes
+    a short line a different one.  Empty lines stay.  All columns are kept, with ``lines_removed`` added;
     null text stays null, a text that loses every line becomes empty, and rows that repeat both
     doc_id and text are treated alike.
     """
