@@ -12,6 +12,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from velotrace.llm import chat, contamination, language, lines, minhash, mixing, pages, scoring, simhash, toxicity
+from velotrace.llm import words as W
 from velotrace.llm.components import components
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, key string, hash int"
@@ -175,6 +176,18 @@ def test_likelihood_prefers_known_order(spark):
     assert abs(np.exp(network.log_probabilities(same, ids)).sum() - 1) < 1e-4
 
 
+def test_likelihood_tells_rare_words_apart(spark):
+    common = [f"w{i}" for i in range(scoring.FREQUENT + 50)]
+    texts = [" ".join(random.Random(i).sample(common, len(common))) for i in range(30)]
+    made = ["rare", *(f"made{i}" for i in range(5000))]
+    _, _, hashes, _ = next(W.column_words(pa.array(made)))
+    tokens = scoring.token_ids(hashes, np.zeros(0, np.uint64))
+    other = next(w for w, t in zip(made[1:], tokens[1:]) if t == tokens[0])
+    texts = [t + " rare" * (i < 20) for i, t in enumerate(texts)] + [f"w1 w2 {w} w3 w4" for w in ("rare", other, other)]
+    got = {r.doc_id: r.log_likelihood for r in scoring.score(spark, frame(spark, texts)).collect()}
+    assert abs(got[30] - got[31] - np.log(21 / 2)) < 1e-4 and got[31] == pytest.approx(got[32])
+
+
 def test_page_layout():
     page = "<title>t</title><p>One<p>Two<ul><li>a<li>b</ul><table><tr><td>x<td>1<tr><td>long<td>2</table><div style='display: none'>no</div><script>'</p>'</script>&lt;end"
     assert pages.visible_text(page) == "One\n\nTwo\n\n- a\n- b\n\nx     1\nlong  2\n\n<end"

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velotrace.llm import words as W
+from velotrace.session import stored
 from velotrace.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -29,8 +30,8 @@ OFFSETS = (-2, -1, 1, 2)
 BATCH = 4096
 
 
-def frequent_words(docs: DataFrame) -> np.ndarray:
-    """Sorted hashes of the most frequent words, counted over all documents."""
+def word_counts(docs: DataFrame) -> DataFrame:
+    """(word, n): how often each word, given by its hash, occurs in all documents."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -38,11 +39,51 @@ def frequent_words(docs: DataFrame) -> np.ndarray:
                 word, n = np.unique(hashes, return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(n)], ["word", "n"])
 
-    counts = docs.select("text").mapInArrow(run, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+    return docs.select("text").mapInArrow(run, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def frequent_words(counts: DataFrame) -> np.ndarray:
+    """Sorted hashes of the most frequent words."""
     top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
     return np.sort(top["word"].to_numpy().view(np.uint64))
 
 
+def shared_token_sizes(counts: DataFrame, frequent: np.ndarray) -> np.ndarray:
+    """How many words of the corpus fall on each token that rare words share; 0 for other tokens."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(VOCABULARY, dtype=np.int64)
+        for batch in batches:
+            ids = token_ids(batch.column(0).to_numpy().view(np.uint64), frequent)
+            np.add.at(total, ids, batch.column(1).to_numpy())
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(VOCABULARY)), pa.array(total)], ["token", "n"])
+
+    found = counts.select("word", "n").mapInArrow(run, "token bigint, n bigint").groupBy("token").agg(F.sum("n").alias("n")).toArrow()
+    sizes = np.zeros(VOCABULARY, dtype=np.int64)
+    sizes[found["token"].to_numpy()] = found["n"].to_numpy()
+    sizes[token_ids(frequent, frequent)] = 0
+    return sizes
+
+
+def rare_word_counts(docs: DataFrame, counts: DataFrame, frequent: np.ndarray, shared: np.ndarray) -> DataFrame:
+    """(text_key, rarity): the mean logarithm of the corpus counts of a text's rare words.
+
+    A mean is the same for one copy of a text and for many, so copies need not be told apart.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.column(0).to_numpy()
+            for a, b, hashes, rows in W.column_words(pc.utf8_lower(pc.fill_null(batch.column(1), ""))):
+                rare = shared[token_ids(hashes, frequent)] > 0
+                key = np.repeat(keys[a:b], np.diff(rows))[rare]
+                yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(hashes[rare].view(np.int64))], ["text_key", "word"])
+
+    words = docs.select(F.xxhash64("text").alias("text_key"), "text").mapInArrow(run, "text_key bigint, word bigint")
+    logs = counts.select("word", F.log("n").alias("log_n")).hint("shuffle_hash")
+    return words.join(logs, "word").groupBy("text_key").agg(F.avg("log_n").alias("rarity"))
+
+
 def token_ids(hashes: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     """A token for each word: its own if it is frequent, or one shared by rare words."""
     ids = FREQUENT + (hashes >> np.uint64(40)).astype(np.int64) % (VOCABULARY - FREQUENT)
@@ -197,25 +238,31 @@ def train(docs: DataFrame, frequent: np.ndarray, rounds: int = 3, rate: float =
 def score(spark: SparkSession, docs: DataFrame, rounds: int = 3) -> DataFrame:
     """(doc_id, tokens, log_likelihood, per_token) of every whole text, by a network trained on ``docs``.
 
-    log_likelihood sums the log-probability of each token given the two tokens on either side.
+    log_likelihood sums the log-probability of each word given the two words on either side.  For
+    a rare word it is that of the token it shares, times the word's share of all words on that token.
     Null and empty texts have no tokens, a sum of 0 and a null mean.
     """
-    frequent = frequent_words(docs)
+    counts = stored(spark, word_counts(docs), "word-counts")
+    frequent = frequent_words(counts)
+    shared = shared_token_sizes(counts, frequent)
     weights = train(docs, frequent, rounds)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network = Network(weights)
+        network, log_size = Network(weights), np.log(np.maximum(shared, 1))
         for batch in batches:
-            n, sums = np.zeros(batch.num_rows, dtype=np.int64), np.zeros(batch.num_rows)
+            n, rare, sums = np.zeros(batch.num_rows, dtype=np.int64), np.zeros(batch.num_rows, dtype=np.int64), np.zeros(batch.num_rows)
             for a, b, ids, rows in _tokens(batch.column(1), frequent):
-                total = np.concatenate(([0.0], np.cumsum(network.log_probabilities(contexts(ids, rows), ids))))
-                n[a:b], sums[a:b] = np.diff(rows), total[rows[1:]] - total[rows[:-1]]
-            mean = pa.array(sums / np.maximum(n, 1), mask=n == 0)
+                total = np.concatenate(([0.0], np.cumsum(network.log_probabilities(contexts(ids, rows), ids) - log_size[ids])))
+                seldom = np.concatenate(([0], np.cumsum(shared[ids] > 0)))
+                n[a:b], sums[a:b], rare[a:b] = np.diff(rows), total[rows[1:]] - total[rows[:-1]], seldom[rows[1:]] - seldom[rows[:-1]]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(n), pa.array(sums), mean], ["doc_id", "tokens", "log_likelihood", "per_token"]
+                [batch.column(0), batch.column(2), pa.array(n), pa.array(rare), pa.array(sums)], ["doc_id", "text_key", "tokens", "rare", "total"]
             )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {kind}, tokens bigint, log_likelihood double, per_token double"
+    found = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).mapInArrow(
+        run, f"doc_id {kind}, text_key bigint, tokens bigint, rare bigint, total double"
     )
+    found = found.join(rare_word_counts(docs, counts, frequent, shared), "text_key", "left")
+    total = F.col("total") + F.coalesce(F.col("rare") * F.col("rarity"), F.lit(0.0))
+    return found.select("doc_id", "tokens", total.alias("log_likelihood"), F.when(F.col("tokens") > 0, total / F.col("tokens")).alias("per_token"))
