@@ -158,9 +158,9 @@ def test_disguised_insults(spark):
     labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(200)] + [(5, None), (None, 1)], "doc_id bigint, toxic int")
     characters = toxicity.character_model(docs)
     model = toxicity.learn(spark, docs, labels, characters)
-    tries = ["an 1d10t", "i d i o t", "idioooot", "katen 2024", None, "", prose(7, 50)]
+    tries = ["an 1d10t", "i d i o t", "idioooot", "katen 2024", None, "", prose(7, 50), "you are a i d i o t", "k a t e n"]
     got = [r.predicted for r in toxicity.score(frame(spark, tries), characters, model).orderBy("doc_id").collect()]
-    assert got == [1, 1, 1, 0, 0, 0, 0]
+    assert got == [1, 1, 1, 0, 0, 0, 0, 1, 0]
 
 
 def test_likelihood_prefers_known_order(spark):

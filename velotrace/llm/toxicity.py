@@ -42,6 +42,9 @@ WORDS = re.compile(r"[^\W\d_]+")
 LETTERS = 28  # a-z, 26 for any other letter, 27 for a word's edge
 PREFIXES = range(3, 9)
 SWAP_COST = 1.0  # of reading a sign as a letter
+BREAK_COST = 2.0  # of keeping a word break between letters that stand apart
+KNOWN_GAIN = 6.0  # of reading a word that marks toxic documents
+LONGEST = 30  # letters of a word whose letters stand apart
 MAX_LABELLED = 200_000
 MAX_CANDIDATES = 50_000  # word beginnings, the most frequent ones of toxic documents
 
@@ -84,12 +87,30 @@ class Restorer:
     def _restore(self, word: str) -> str:
         parts = re.split(r"[ .\-_*]", word)
         if len(parts) > 2 and all(len(p) == 1 for p in parts):
-            word = "".join(parts)
+            known, _, joined = self._read("".join(parts))
+            return joined if known else self._with_breaks("".join(parts))
+        return self._read(word)[2]
+
+    def _read(self, word: str) -> tuple[bool, float, str]:
+        """The likeliest plain form of one word: whether it is known, its log-probability, its text."""
         forms = {word}
         if re.search(r"(.)\1\1", word):
             forms = {re.sub(r"(.)\1{2,}", r"\1\1", word), re.sub(r"(.)\1{2,}", r"\1", word), re.sub(r"(.)\1+", r"\1", word)}
         read = [self._viterbi(form) for form in sorted(forms)]
-        return max(read, key=lambda r: (any(r[1][:k] in self.known for k in PREFIXES), r[0] / (len(r[1]) + 1)))[1]
+        read = [(any(text[:k] in self.known for k in PREFIXES) or text + " " in self.known, score, text) for score, text in read]
+        return max(read, key=lambda r: (r[0], r[1] / (len(r[2]) + 1)))
+
+    def _with_breaks(self, letters: str) -> str:
+        """The likeliest words for letters that stood apart: each gap is a word break or is dropped."""
+        best = [(0.0, "")]
+        for end in range(1, len(letters) + 1):
+            ways = []
+            for start in range(max(0, end - LONGEST), end):
+                known, score, text = self._read(letters[start:end])
+                before, words = best[start]
+                ways.append((before + score + KNOWN_GAIN * known - BREAK_COST * (start > 0), f"{words} {text}" if words else text))
+            best.append(max(ways))
+        return best[-1][1]
 
     def _viterbi(self, word: str) -> tuple[float, str]:
         """The likeliest letters for the characters of one word, with their log-probability."""
