@@ -163,6 +163,16 @@ def test_disguised_insults(spark):
     assert got == [1, 1, 1, 0, 0, 0, 0, 1, 0]
 
 
+def test_rare_insult_among_many_words(spark):
+    # Made-up documents; the insult is there to be found.
+    rng = random.Random(3)
+    many = " ".join("".join(rng.choice("abcdefghijklmnop") for _ in range(9)) for _ in range(12_000))
+    docs = frame(spark, [f"{many} n{i}" for i in range(8)] + [f"you idiot {i}" for i in range(3)])
+    labels = spark.createDataFrame([(i, int(i % 2 == 0 or i >= 8)) for i in range(11)], "doc_id bigint, toxic int")
+    model = toxicity.learn(spark, docs, labels, np.zeros((toxicity.LETTERS,) * 3))
+    assert any("idiot ".startswith(f) for f in model)
+
+
 def test_likelihood_prefers_known_order(spark):
     rng = random.Random(1)
     text = lambda: " ".join(f"{a} {a}to {a}fin" for a in (rng.choice(["ka", "lo", "mi", "ru"]) for _ in range(60)))

@@ -46,7 +46,6 @@ BREAK_COST = 2.0  # of keeping a word break between letters that stand apart
 KNOWN_GAIN = 6.0  # of reading a word that marks toxic documents
 LONGEST = 30  # letters of a word whose letters stand apart
 MAX_LABELLED = 200_000
-MAX_CANDIDATES = 50_000  # word beginnings, the most frequent ones of toxic documents
 
 CODES = np.full(256, 27, dtype=np.int64)
 CODES[128:] = 26
@@ -139,7 +138,7 @@ def learn(spark: SparkSession, docs: DataFrame, labels: DataFrame, characters: n
 
     ``labels`` has doc_id and toxic (0 or 1; null rows are left out).  Beyond ``max_labelled``
     labelled documents a sample of about that size, chosen by the hash of doc_id, is learnt from.
-    Candidates are counted with Spark; then the one that marks most toxic documents not marked so
+    All word beginnings are counted and judged with Spark; then the one that marks most toxic documents not marked so
     far is taken, again and again, so that the chance words of copied documents bring nothing.
     """
     labels = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -158,22 +157,22 @@ def learn(spark: SparkSession, docs: DataFrame, labels: DataFrame, characters: n
     labelled = labelled.dropDuplicates(["node", "toxic"])
     seen = labelled.where("toxic = 1").select("node", "text").mapInArrow(words_of_toxic, "node bigint, feature string")
     seen = stored(spark, seen, "toxic-words")
-    frequent = seen.groupBy("feature").count().where("count >= 3").orderBy(F.desc("count"), "feature").limit(MAX_CANDIDATES)
-    hits = {r["feature"]: r["count"] for r in frequent.toArrow().to_pylist()}
+    hits = seen.groupBy("feature").agg(F.count("*").alias("hits")).where("hits >= 3")
 
-    def same_words_elsewhere(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        restorer, total = Restorer(characters), Counter()
+    def words_elsewhere(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        restorer = Restorer(characters)
         for batch in batches:
+            total = Counter()
             for value in batch.column(0):
-                total.update(_features(restorer.text(value.as_py().lower())) & hits.keys())
-        yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.string()), pa.array(list(total.values()), pa.int64())], ["feature", "n"])
-
-    others = labelled.where("toxic = 0").select("text").mapInArrow(same_words_elsewhere, "feature string, n bigint")
-    misses = {r["feature"]: r["n"] for r in others.groupBy("feature").agg(F.sum("n").alias("n")).toArrow().to_pylist()}
-    share = {f: (n + 0.5) / (n + misses.get(f, 0) + 1.0) for f, n in hits.items()}
-    share = {f: p for f, p in share.items() if p >= 0.8}
-    marking = spark.createDataFrame([(f,) for f in share], "feature string")
-    marks = seen.join(F.broadcast(marking), "feature").select("feature", "node").toArrow()
+                total.update(_features(restorer.text(value.as_py().lower())))
+            yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.string()), pa.array(list(total.values()), pa.int64())], ["feature", "n"])
+
+    others = labelled.where("toxic = 0").select("text").mapInArrow(words_elsewhere, "feature string, n bigint")
+    misses = others.groupBy("feature").agg(F.sum("n").alias("misses"))
+    part = (F.col("hits") + 0.5) / (F.col("hits") + F.coalesce("misses", F.lit(0)) + 1.0)
+    marking = stored(spark, hits.join(misses, "feature", "left").select("feature", part.alias("share")).where("share >= 0.8"), "toxic-marks")
+    share = {r["feature"]: r["share"] for r in marking.toArrow().to_pylist()}
+    marks = seen.join(marking, "feature").select("feature", "node").toArrow()
     holders: dict[str, set] = {}
     for feature, node in zip(marks["feature"].to_pylist(), marks["node"].to_pylist()):
         holders.setdefault(feature, set()).add(node)
