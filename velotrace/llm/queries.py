@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velotrace.llm import contamination, language, lines, mixing, pages, scoring, simhash, toxicity
+from velotrace.llm import contamination, language, lines, mixing, pages, privacy, scoring, simhash, toxicity
 
 
 # Weights of the mix; whatever is not named weighs 1.
@@ -78,3 +78,15 @@ def mixed(spark: SparkSession, docs: DataFrame) -> DataFrame:
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents table mixed to the target weights."""
     return mixed(spark, table(spark, data_dir, "documents"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of the strict finds, and all spans as text."""
+    found = privacy.find(spark, table(spark, data_dir, "documents").select("doc_id", "text"))
+    strict = F.filter("spans", lambda s: s["strict"])
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    counts = [F.size(F.filter(strict, lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}") for kind in privacy.KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(strict), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
