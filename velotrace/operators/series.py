@@ -11,6 +11,9 @@ slice tails are a small table (at most ``86400 / slice_seconds`` rows per key an
 computed by a map-side-combined aggregation and joined back on (key, slice).  The result is
 exactly the ``lag`` over the whole key, because the order starts with the time column that
 defines the slices.
+
+A key may be so busy that even one slice is too long.  :func:`busy_slices` counts the rows of each slice
+and cuts the crowded ones again, at quantiles of their own times.
 """
 
 from __future__ import annotations
@@ -19,6 +22,52 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_SLICE_SECONDS = 3600
+DEFAULT_SLICE_ROWS = 1_000_000
+
+
+def _clock_slice(time_col: str, slice_seconds: int) -> Column:
+    return F.floor(F.col(time_col) / F.lit(slice_seconds))
+
+
+def busy_slices(
+    df: DataFrame,
+    keys: list[str],
+    time_col: str = "time",
+    slice_seconds: int = DEFAULT_SLICE_SECONDS,
+    slice_rows: int = DEFAULT_SLICE_ROWS,
+) -> DataFrame:
+    """Where to cut the time slices that hold more than ``slice_rows`` rows of one key.
+
+    One row per such slice: the keys, the slice and ``starts``, the times at which its parts begin.  A
+    part holds at most ``slice_rows`` rows and those of one more second.  Most data have no such slice;
+    otherwise there are at most as many parts as ``slice_rows`` fits twice into the rows, so the
+    result is small enough to broadcast.  It costs a count with map-side combine, so callers
+    compute it once for a run and store it.
+    """
+    rows = df.select(*keys, time_col, _clock_slice(time_col, slice_seconds).alias("slice"))
+    crowded = rows.groupBy(*keys, "slice").agg(F.count("*").alias("rows")).where(F.col("rows") > slice_rows)
+    same = [rows[k].eqNullSafe(crowded[k]) for k in [*keys, "slice"]]
+    seconds = rows.join(F.broadcast(crowded), same, "left_semi").groupBy(*keys, "slice", time_col).count()
+    until = Window.partitionBy(*keys, "slice").orderBy(time_col)
+    part = F.floor((F.sum("count").over(until) - 1) / slice_rows)
+    starts = seconds.select(*keys, "slice", F.col(time_col).alias("at"), part.alias("part"))
+    starts = starts.groupBy(*keys, "slice", "part").agg(F.min("at").alias("at"))
+    return starts.groupBy(*keys, "slice").agg(F.sort_array(F.collect_list("at")).alias("starts"))
+
+
+def _with_slice(df: DataFrame, keys: list[str], time_col: str, slice_seconds: int, busy: DataFrame | None) -> DataFrame:
+    """Add ``_slice``: where a row stands among its key's slices, as a number that grows with time."""
+    clock = _clock_slice(time_col, slice_seconds)
+    if busy is None:
+        return df.withColumn("_slice", clock)
+    named = busy.select(F.struct(*keys, "slice").alias("_busy"), F.col("starts").alias("_starts"))
+    same = clock == F.col("_busy.slice")
+    for k in keys:
+        same = same & df[k].eqNullSafe(F.col(f"_busy.{k}"))
+    began = F.array_max(F.filter("_starts", lambda s: s <= F.col(time_col)))
+    # Slices are named by their first second, so that parts and whole slices share one order.
+    start = F.coalesce(began, clock * slice_seconds).cast("bigint")
+    return df.join(F.broadcast(named), same, "left").withColumn("_slice", start).drop("_busy", "_starts")
 
 
 def with_previous(
@@ -29,6 +78,7 @@ def with_previous(
     out: str = "prev",
     slice_seconds: int = DEFAULT_SLICE_SECONDS,
     keep_slice: bool = False,
+    busy: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``out``: a struct of the ``order`` columns of the previous row within ``keys``.
 
@@ -36,13 +86,12 @@ def with_previous(
     every order column are interchangeable, so the result does not depend on how such ties are
     broken.  ``out`` is null on the first row of each key.  With ``keep_slice`` the slice
     column ``_slice`` stays, so a following sliced step can reuse the rows' partitioning.
+    ``busy`` holds the cuts of :func:`busy_slices` for the same keys and ``slice_seconds``.
     """
     if order[0] != time_col:
         raise ValueError("the order must start with the slicing time column")
     sl, cur, inner, tail = "_slice", "_cur", "_inner_prev", "_tail_prev"
-    base = df.withColumn(sl, F.floor(F.col(time_col) / F.lit(slice_seconds))).withColumn(
-        cur, F.struct(*[F.col(c) for c in order])
-    )
+    base = _with_slice(df, keys, time_col, slice_seconds, busy).withColumn(cur, F.struct(*[F.col(c) for c in order]))
     w_slice = Window.partitionBy(*keys, sl).orderBy(*order)
     within = base.withColumn(inner, F.lag(cur).over(w_slice))
 

@@ -58,6 +58,7 @@ def with_deltas(
     slice_seconds: int = DEFAULT_SLICE_SECONDS,
     energy: Callable[[str], Column] | None = None,
     keep_slice: bool = False,
+    busy: DataFrame | None = None,
 ) -> DataFrame:
     """Add the previous ping's order values (``prev``) and the four differences in double.
 
@@ -65,7 +66,7 @@ def with_deltas(
     energies); the order still uses the raw level.
     """
     df = with_previous(
-        pings, series_keys(per_day), ORDER, slice_seconds=slice_seconds, keep_slice=keep_slice
+        pings, series_keys(per_day), ORDER, slice_seconds=slice_seconds, keep_slice=keep_slice, busy=busy
     )
     if energy is None:
         cur_e = F.col("energyLevel").cast("double")
@@ -100,9 +101,10 @@ def classify_gaps(
     per_day: bool = True,
     slice_seconds: int = DEFAULT_SLICE_SECONDS,
     energy: Callable[[str], Column] | None = None,
+    busy: DataFrame | None = None,
 ) -> DataFrame:
     """Every ping with its differences and the ``type`` of the gap before it."""
-    return with_deltas(pings, per_day, slice_seconds, energy).withColumn("type", gap_type(rules))
+    return with_deltas(pings, per_day, slice_seconds, energy, busy=busy).withColumn("type", gap_type(rules))
 
 
 def trips_from_gaps(classified: DataFrame) -> DataFrame:
@@ -134,9 +136,10 @@ def extract_trips(
     rules: TripRules = TripRules(),
     per_day: bool = True,
     slice_seconds: int = DEFAULT_SLICE_SECONDS,
+    busy: DataFrame | None = None,
 ) -> DataFrame:
     """All classified trips of the staged pings, as rows of the trips table."""
-    return trips_from_gaps(classify_gaps(staged, rules, per_day, slice_seconds))
+    return trips_from_gaps(classify_gaps(staged, rules, per_day, slice_seconds, busy=busy))
 
 
 def day_maximum(staged: DataFrame) -> DataFrame:
@@ -172,12 +175,13 @@ def extract_trips_normalised(
     staged: DataFrame,
     rules: TripRules = TripRules(),
     slice_seconds: int = DEFAULT_SLICE_SECONDS,
+    busy: DataFrame | None = None,
 ) -> DataFrame:
     """Trip extraction on rescaled energies: differences, thresholds and stored energies are
     on the 0-100 scale of the day's fleet maximum; the order keeps the raw level."""
     df = staged.join(F.broadcast(day_maximum(staged)), on="dd", how="inner")
     return trips_from_gaps(
-        classify_gaps(df, rules, per_day=True, slice_seconds=slice_seconds, energy=normalised)
+        classify_gaps(df, rules, per_day=True, slice_seconds=slice_seconds, energy=normalised, busy=busy)
     )
 
 

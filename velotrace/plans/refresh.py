@@ -34,6 +34,8 @@ from velotrace import schemas
 from velotrace.operators import metrics, staging, trips, weather
 from velotrace.operators.quality import row_counts, require_non_empty
 from velotrace.operators.reports import weather_duplicate_keys
+from velotrace.operators.series import busy_slices
+from velotrace.session import stored
 from velotrace.sources import tables
 
 log = logging.getLogger(__name__)
@@ -181,7 +183,9 @@ def refresh_days(
     if "trips_table" in only:
         staged = wh.read("ping_staging", days)
         derive = trips.extract_trips_normalised if normalize_energy else trips.extract_trips
-        derived = derive(staged, rules).withColumn(
+        # One vehicle id may hold a large share of the pings: cut its series by load, not only by the clock.
+        busy = stored(spark, busy_slices(staged, trips.series_keys()), "busy-slices")
+        derived = derive(staged, rules, busy=busy).withColumn(
             "reason", trips.trip_quarantine_reason()
         ).checkpoint()
         tables.replace_days(
