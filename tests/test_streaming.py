@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from velotrace import schemas
 from velotrace.operators import metrics, trips
-from velotrace.streaming import deliveries, windows
+from velotrace.plans.refresh import file_day_of
+from velotrace.streaming import deliveries, trip_feed, windows
 
 T0 = 1714953600  # 2024-05-06 00:00:00 UTC
 
@@ -95,3 +96,20 @@ def test_daily_fleet_equals_batch(spark, source):
     out, ck = tempfile.mkdtemp(), tempfile.mkdtemp()
     run_with_restart(lambda hook: windows.start_daily_fleet(spark, src, out, ck, on_batch=hook))
     assert same(windows.daily_fleet(spark, out), metrics.aggregate_base(pings))
+
+
+def test_trip_feed_replays_to_the_known_trips(spark, source):
+    src, pings = source
+    out, ck = tempfile.mkdtemp(), tempfile.mkdtemp()
+    run_with_restart(lambda hook: trip_feed.start(spark, src, out, ck, on_batch=hook))
+    known, feed = set(), [r.asDict() for r in trip_feed.read(spark, out).collect()]
+    for day in ("2024-05-06", "2024-05-07", "2024-05-08"):
+        changes = [(r["change"], tuple(r[c] for c in trip_feed.CHANGED)) for r in feed if r["delivery_day"] == day]
+        added, withdrawn = ({t for c, t in changes if c == kind} for kind in ("added", "withdrawn"))
+        assert len(changes) == len(added) + len(withdrawn)
+        assert withdrawn <= known and not added & known
+        assert bool(withdrawn) == (day == "2024-05-08")  # only this delivery has late pings
+        known = known - withdrawn | added
+        upto = pings.where(file_day_of() <= day)
+        assert known == {tuple(r) for r in trips.extract_trips(upto).select(*trip_feed.CHANGED).collect()}
+    assert {r.delivery_day for r in trip_feed.read(spark, out, "2024-05-08").collect()} == {"2024-05-08"}

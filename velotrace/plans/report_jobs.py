@@ -8,9 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from velotrace.operators import approx, devices, fleet, models, rebalancing, reports, spatial, staging, trips
+from velotrace.operators import approx, devices, fleet, models, rebalancing, reports, spatial, staging, summaries, trips
 from velotrace.plans.trip_jobs import all_trips, staged
-from velotrace.session import checkpoint_root, stored
+from velotrace.session import checkpoint_root, fresh_dir, stored
 from velotrace.sources import tables
 
 
@@ -266,3 +266,13 @@ def battery_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
 def rebalancing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vehicles to drive back each day, from cells that rides filled to the nearest they emptied."""
     return rebalancing.rebalancing_plan(all_trips(spark, data_dir))
+
+
+def vehicles_any_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicles of any period and their change since the period before, from stored daily summaries."""
+    path = f"{fresh_dir(spark, 'summaries')}/daily_vehicles"
+    pings = staged(spark, data_dir)
+    days = sorted(r["dd"] for r in pings.select("dd").distinct().collect())
+    tables.replace_days(spark, summaries.daily_vehicles(pings), path, summaries.SUMMARY_SCHEMA, days)
+    stored_days = tables.read_table(spark, path, summaries.SUMMARY_SCHEMA)
+    return summaries.vehicles_by_period(stored_days, min(days, default=""), max(days, default=""))
