@@ -61,6 +61,8 @@ def test_restart_redoes_incomplete_days(spark, sf0001):
     with pytest.raises(RuntimeError):
         refresh.backfill(spark, pings, wx, root, "2024-05-06", "2024-05-07", on_step=stop)
     assert refresh.incomplete_days(spark, root, ["2024-05-06", "2024-05-07"])
+    wh = refresh.Warehouse(spark, root)
+    assert wh.read("ping_staging").count() and wh.read_complete("ping_staging").isEmpty()
     refresh.backfill(spark, pings, wx, root, "2024-05-06", "2024-05-07", resume=True)
     refresh.backfill(spark, pings, wx, clean, "2024-05-06", "2024-05-07")
     assert refresh.incomplete_days(spark, root, ["2024-05-06", "2024-05-07"]) == []

@@ -2,9 +2,9 @@
 
 import datetime as dt
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
-from velotrace.operators import summaries
+from velotrace.operators import spatial, summaries
 from velotrace.plans import report_jobs, trip_jobs
 
 
@@ -46,3 +46,30 @@ def test_many_vehicles_and_gaps(spark):
     sketches = summaries.daily_vehicles(spark.createDataFrame(rows, "city string, country string, dd string, sign string"))
     check(summaries.vehicles_by_period(sketches, "2024-02-25", "2024-03-01").collect(), exact(rows, "2024-02-25", "2024-03-01"))
     assert summaries.vehicles_by_period(sketches.limit(0), "", "").count() == 0
+
+
+def test_busiest_cells_of_every_period(spark, sf001):
+    got = report_jobs.busiest_cells_any_period(spark, sf001).collect()
+    points = spatial.endpoints(trip_jobs.all_trips(spark, sf001), 0.01, also=("dd",)).collect()
+    days = sorted({p.dd for p in points})
+    want = {}
+    for i, first in enumerate(days):
+        for last in days[i:]:
+            inside = Counter((p.city, p.country, first, last, p.kind, p.cell_lat, p.cell_lng) for p in points if first <= p.dd <= last)
+            totals = Counter()
+            for key, n in inside.items():
+                totals[key[:5]] += n
+            want |= {k: n for k, n in inside.items() if n >= 0.002 * totals[k[:5]]}
+    assert {tuple(r[c] for c in ("city", "country", "first_day", "last_day", "kind", "cell_lat", "cell_lng")): r.rides_approx for r in got} == want
+
+
+def test_rare_cells_are_left_out_within_bounds(spark):
+    """Made-up points: two busy cells and thousands that occur once or twice a day."""
+    rng = random.Random(5)
+    rows = [("C", "DE", "end", d, 1 if rng.random() < 0.002 else 2 if rng.random() < 0.3 else rng.randrange(10, 9_000), 0) for d in ("d1", "d2") for _ in range(12_000)]
+    cells = summaries.daily_cells(spark.createDataFrame(rows, "city string, country string, kind string, dd string, cell_lat long, cell_lng long"))
+    assert cells.count() < len({(r[3], r[4]) for r in rows})
+    periods = spark.createDataFrame([("d1", "d2", "d1"), ("d1", "d2", "d2")], "first_day string, last_day string, dd string")
+    found, true = summaries.busiest_by_period(cells, periods).collect(), Counter(r[4] for r in rows)
+    assert {c for c, n in true.items() if n >= 48} <= {r.cell_lat for r in found}
+    assert all(true[r.cell_lat] >= 0.0018 * 24_000 and 0 <= true[r.cell_lat] - r.rides_approx <= 4.8 for r in found)

@@ -15,12 +15,13 @@ from velotrace.operators.reports import rides_of
 from velotrace.operators.topk import top_k
 
 
-def endpoints(trips: DataFrame, cell_deg: float = 0.001) -> DataFrame:
-    """One row per ride endpoint: city, country, kind ('start' or 'end') and grid cell."""
+def endpoints(trips: DataFrame, cell_deg: float = 0.001, also: tuple[str, ...] = ()) -> DataFrame:
+    """One row per ride endpoint: city, country, kind ('start' or 'end'), grid cell and the columns ``also``."""
     r = rides_of(trips)
     pts = r.select(
         "city",
         "country",
+        *also,
         F.inline(
             F.array(
                 F.struct(
@@ -39,6 +40,7 @@ def endpoints(trips: DataFrame, cell_deg: float = 0.001) -> DataFrame:
     return pts.select(
         "city",
         "country",
+        *also,
         "kind",
         grid_cell("lat", cell_deg).alias("cell_lat"),
         grid_cell("lng", cell_deg).alias("cell_lng"),

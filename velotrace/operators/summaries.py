@@ -52,3 +52,46 @@ def vehicles_by_period(summaries: DataFrame, first: str, last: str, longest: int
         _size(F.theta_difference("now", "before")).alias("gained_approx"),
         _size(F.theta_difference("before", "now")).alias("lost_approx"),
     )
+
+
+CELL_SCHEMA = T.StructType(
+    [
+        T.StructField("city", T.StringType()),
+        T.StructField("country", T.StringType()),
+        T.StructField("kind", T.StringType()),
+        T.StructField("points", T.LongType()),
+        T.StructField("cell_lat", T.LongType()),
+        T.StructField("cell_lng", T.LongType()),
+        T.StructField("rides", T.LongType()),
+        T.StructField("dd", T.StringType()),
+    ]
+)
+LEFT_OUT = 0.0002  # cells below this share of a day's points are not stored
+
+
+def daily_cells(endpoints: DataFrame) -> DataFrame:
+    """The busier cells of each city, kind and day, with the day's number of points, as CELL_SCHEMA.
+
+    ``endpoints`` has city, country, kind, dd, cell_lat and cell_lng.  A summary has at most 1 / LEFT_OUT
+    cells and one row without a cell, which keeps the number of points.  Over any days, a cell lacks at
+    most the share LEFT_OUT of their points.
+    """
+    group = ["city", "country", "kind", "dd"]
+    cells = endpoints.groupBy(*group, "cell_lat", "cell_lng").agg(F.count("*").alias("rides"))
+    points = cells.groupBy(*group).agg(F.sum("rides").alias("points"))
+    busy = cells.join(points, group).where(F.col("rides") >= LEFT_OUT * F.col("points")).withColumn("points", F.lit(0))
+    none = F.lit(None).cast("bigint")
+    totals = points.withColumns({"cell_lat": none, "cell_lng": none, "rides": none})
+    return busy.select(*CELL_SCHEMA.names).unionByName(totals.select(*CELL_SCHEMA.names))
+
+
+def busiest_by_period(summaries: DataFrame, periods: DataFrame, share: float = 0.002) -> DataFrame:
+    """For each of ``periods`` (first_day, last_day, dd: one row per day of it) the cells with at least ``share``
+    of a city's points.  Counts and limits are off by at most LEFT_OUT of the points."""
+    group = ["city", "country", "first_day", "last_day", "kind"]
+    cells = summaries.join(F.broadcast(periods), "dd").groupBy(*group, "cell_lat", "cell_lng").agg(
+        F.sum("rides").cast("bigint").alias("rides_approx"), F.sum("points").alias("points")
+    )
+    totals = cells.where("cell_lat is null").select(*group, F.col("points").alias("total"))
+    found = cells.where("cell_lat is not null").drop("points").join(totals, group)
+    return found.where(F.col("rides_approx") >= (share - LEFT_OUT) * F.col("total")).drop("total")

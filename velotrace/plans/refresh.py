@@ -16,6 +16,7 @@ Before a run rewrites its days, it appends a 'start' event per table and day to
 log, and a 'done' event after each table's days are written.  A day counts as complete only
 when the latest event of every table for it is 'done'; a restart redoes every other day, so a
 stopped run never leaves a half-written day behind that readers would take as complete.
+:meth:`Warehouse.read_complete` leaves such days out.
 """
 
 from __future__ import annotations
@@ -73,6 +74,15 @@ class Warehouse:
         }[name]
         return tables.read_table(self.spark, self.path(name), schema, days)
 
+    def read_complete(self, name: str, days: list[str] | None = None) -> DataFrame:
+        """A per-day table without the days that a run has begun to rewrite and not finished.
+
+        This is what readers should use while a job may be running or was stopped: a day appears once all
+        tables that the run writes for it are done.
+        """
+        unfinished = self._last_events().where("event = 'start' and dd is not null").select("dd").distinct()
+        return self.read(name, days).join(unfinished, "dd", "left_anti").select(*self.read(name).columns)
+
     def ensure(self) -> None:
         for name, schema in schemas.TABLE_SCHEMAS.items():
             tables.create_if_absent(
@@ -98,13 +108,13 @@ class Warehouse:
 
     def completed(self) -> list[tuple[str, str | None]]:
         """(table, day) pairs whose latest log event is 'done' (one row per table and day)."""
+        return [(r["table_name"], r["dd"]) for r in self._last_events().where("event = 'done'").collect()]
+
+    def _last_events(self) -> DataFrame:
         log = self.spark.read.schema(LOG_SCHEMA).parquet(self.path(LOG))
-        last = log.groupBy("table_name", "dd").agg(
+        return log.groupBy("table_name", "dd").agg(
             F.max_by("event", F.struct("at_ns", F.col("event") == "start")).alias("event")
         )
-        return [
-            (r["table_name"], r["dd"]) for r in last.where(F.col("event") == "done").collect()
-        ]
 
 
 def day_range(first: str, last: str) -> list[str]:
@@ -311,7 +321,7 @@ def backfill(
         )
     wh = Warehouse(spark, root)
     require_non_empty(row_counts(spark, wh))
-    return wh.read("trips_aggregate", days)
+    return wh.read_complete("trips_aggregate", days)
 
 
 def correct_weather(spark: SparkSession, weather_days: DataFrame, root: str) -> DataFrame:

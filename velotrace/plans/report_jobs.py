@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from velotrace.operators import approx, devices, fleet, models, rebalancing, reports, spatial, staging, summaries, trips
+from velotrace.operators import approx, city_models, devices, fleet, models, rebalancing, reports, spatial, staging, summaries, trips
 from velotrace.plans.trip_jobs import all_trips, staged
 from velotrace.session import checkpoint_root, fresh_dir, stored
 from velotrace.sources import tables
@@ -276,3 +276,29 @@ def vehicles_any_period(spark: SparkSession, data_dir: str) -> DataFrame:
     tables.replace_days(spark, summaries.daily_vehicles(pings), path, summaries.SUMMARY_SCHEMA, days)
     stored_days = tables.read_table(spark, path, summaries.SUMMARY_SCHEMA)
     return summaries.vehicles_by_period(stored_days, min(days, default=""), max(days, default=""))
+
+
+def busiest_cells_any_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The busiest ride start and end cells of every period, from stored daily summaries."""
+    path = f"{fresh_dir(spark, 'summaries')}/daily_cells"
+    rides = stored(spark, spatial.endpoints(all_trips(spark, data_dir), 0.01, also=("dd",)), "endpoints")
+    days = sorted(r["dd"] for r in rides.select("dd").distinct().collect())
+    tables.replace_days(spark, summaries.daily_cells(rides), path, summaries.CELL_SCHEMA, days)
+    each = [(a, b, d) for i, a in enumerate(days) for j, b in enumerate(days[i:], i) for d in days[i : j + 1]]
+    periods = spark.createDataFrame(each, "first_day string, last_day string, dd string")
+    return summaries.busiest_by_period(tables.read_table(spark, path, summaries.CELL_SCHEMA), periods)
+
+
+def fleet_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where vehicles pile up in the long run if mostly the riders move them."""
+    return city_models.fleet_drift(all_trips(spark, data_dir))
+
+
+def gap_limits_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggested ride and maintenance limits per city, from the lengths of its gaps."""
+    return city_models.gap_limits(staged(spark, data_dir))
+
+
+def weather_correlation_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlations of daily rides with the weather and how likely chance alone gives them."""
+    return city_models.weather_significance(staged(spark, data_dir), all_trips(spark, data_dir), _weather(spark, data_dir))
