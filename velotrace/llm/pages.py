@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -13,17 +14,20 @@ from velotrace.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# A quote only counts behind an equals sign, and an open one runs to the end.  Possessive quantifiers never
+# go back, so the time is linear in the page.
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)", re.S
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>?|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"?+|'[^']*+'?+)?+)*+)>?", re.S
 )
 ATTRIBUTE = re.compile(r"([^\s=/]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+))?")
 SPACES = re.compile(r"[ \t\n\r\f]+")
-HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
+NOT_DISPLAYED = re.compile(r"display\s*:\s*none", re.I)
+VISIBILITY = re.compile(r"visibility\s*:\s*(\w+)", re.I)
 
 # Elements without content, elements whose raw text is never shown, and other unseen ones.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style textarea title noscript iframe noembed noframes template xmp".split())
-UNSEEN = frozenset("head script style template noscript iframe noembed noframes title datalist object svg canvas audio video select".split())
+UNSEEN = frozenset("head script style template noscript iframe noembed noframes title datalist object canvas audio video desc defs metadata symbol".split())
 # Blocks that stand apart by an empty line, and blocks that only begin a new line.
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre ul ol dl table figure hr fieldset".split())
 BLOCKS = SPACED | frozenset(
@@ -49,57 +53,80 @@ HEAD_ONLY = frozenset("head title meta link base style script noscript template
 
 
 class Node:
-    """An element with its children; text is a plain string among them."""
+    """An element with its children; text is a plain string among them.
 
-    __slots__ = ("tag", "hidden", "children", "start")
+    A ``hidden`` element isn't displayed with all that is in it.  ``seen`` is inherited, but an element may
+    show itself again inside an invisible one.
+    """
+
+    __slots__ = ("tag", "hidden", "seen", "children", "start", "lines")
 
     def __init__(self, tag: str, attributes: str = ""):
-        self.tag, self.children, self.start = tag, [], 1
+        self.tag, self.children, self.start, self.seen, self.lines = tag, [], 1, None, []
         self.hidden = tag in UNSEEN
         if attributes.strip(" /"):
             found = {k.lower(): html.unescape(v.strip("\"'")) for k, v in ATTRIBUTE.findall(attributes)}
-            self.hidden |= "hidden" in found or bool(HIDING_STYLE.search(found.get("style", "")))
+            style = found.get("style", "")
+            self.hidden |= "hidden" in found or bool(NOT_DISPLAYED.search(style))
+            if visibility := VISIBILITY.findall(style):
+                self.seen = visibility[-1].lower() not in ("hidden", "collapse")
             self.hidden |= tag == "input" or (tag == "dialog" and "open" not in found)
             if tag == "ol" and found.get("start", "").lstrip("-").isdigit():
                 self.start = int(found["start"])
 
 
+class Stack:
+    """The open elements, with the places of each tag, so that closing never walks through deep pages."""
+
+    def __init__(self, root: Node):
+        self.nodes, self.places = [root], {}
+
+    def push(self, node: Node) -> None:
+        self.places.setdefault(node.tag, []).append(len(self.nodes))
+        self.nodes.append(node)
+
+    def last(self, tags: set | frozenset) -> int:
+        """Where the innermost open element with one of these tags is; 0 if there is none."""
+        return max((self.places[t][-1] for t in tags if self.places.get(t)), default=0)
+
+    def cut(self, at: int) -> None:
+        while len(self.nodes) > at:
+            self.places[self.nodes.pop().tag].pop()
+
+    def close(self, tags: set, limits: set) -> None:
+        """End all elements with these tags that are inside the innermost one of ``limits``."""
+        limit = self.last(limits)
+        inside = [places[bisect_right(places, limit)] for t in tags if (places := self.places.get(t)) and places[-1] > limit]
+        if inside:
+            self.cut(min(inside))
+
+
 def parse(page: str) -> Node:
     """The tree of a page, with the end tags that HTML lets authors leave out."""
     root = Node("html")
-    stack, at = [root], 0
+    stack, at = Stack(root), 0
     lower = None
 
-    def close(tags: set, limits: set) -> None:
-        for k in range(len(stack) - 1, 0, -1):
-            if stack[k].tag in limits:
-                return
-            if stack[k].tag in tags:
-                del stack[k:]
-
     while match := TOKEN.search(page, at):
         if match.start() > at:
-            stack[-1].children.append(page[at : match.start()])
+            stack.nodes[-1].children.append(page[at : match.start()])
         at = match.end()
         closing, tag, attributes = match[1], (match[2] or "").lower(), match[3] or ""
         if not tag or tag == "html":
             continue
         if closing:
-            for k in range(len(stack) - 1, 0, -1):
-                if stack[k].tag == tag:
-                    del stack[k:]
-                    break
-                if stack[k].tag in LIMITS and tag not in ("table", "tr", "tbody", "thead", "tfoot"):
-                    break
+            begun = stack.last({tag})
+            if begun and (begun >= stack.last(LIMITS) or tag in ("table", "tr", "tbody", "thead", "tfoot")):
+                stack.cut(begun)
             continue
-        if tag not in HEAD_ONLY and any(n.tag == "head" for n in stack[:3]):
-            close({"head"}, set())
+        if tag not in HEAD_ONLY and any(n.tag == "head" for n in stack.nodes[:3]):
+            stack.close({"head"}, set())
         if tag in IMPLIED_END:
-            close(*IMPLIED_END[tag])
+            stack.close(*IMPLIED_END[tag])
         if tag in CLOSES_P:
-            close({"p"}, LIMITS)
+            stack.close({"p"}, LIMITS)
         node = Node(tag, attributes)
-        stack[-1].children.append(node)
+        stack.nodes[-1].children.append(node)
         if tag in RAW:
             lower = lower or page.lower()
             end = lower.find(f"</{tag}", at)
@@ -108,8 +135,8 @@ def parse(page: str) -> Node:
                 node.children.append(page[at:end])
             at = page.find(">", end) + 1 or len(page)
         elif tag not in VOID and not attributes.endswith("/"):
-            stack.append(node)
-    stack[-1].children.append(page[at:])
+            stack.push(node)
+    stack.nodes[-1].children.append(page[at:])
     return root
 
 
@@ -159,12 +186,14 @@ def _table(node: Node) -> list[str]:
     """The rows of a table, its cells padded to the width of their column."""
     rows, rest = [], [(node, c) for c in reversed(node.children)]
     while rest:
-        _, child = rest.pop()
-        if isinstance(child, str) or child.hidden:
-            if isinstance(child, str) and child.strip():
+        parent, child = rest.pop()
+        if isinstance(child, str):
+            if parent.seen and child.strip():
                 rows.append([SPACES.sub(" ", html.unescape(child)).strip()])
+        elif child.hidden:
+            continue
         elif child.tag == "tr":
-            cells = [c for c in child.children if isinstance(c, Node) and not c.hidden or isinstance(c, str) and c.strip()]
+            cells = [c for c in child.children if (child.seen and c.strip() if isinstance(c, str) else not c.hidden)]
             rows.append([render(c).replace("\n", " ") for c in cells])
         elif child.tag in ("thead", "tbody", "tfoot"):
             rest += [(child, c) for c in reversed(child.children)]
@@ -187,9 +216,9 @@ def render(root: Node | str) -> str:
             continue
         elif node.tag == "br":
             out.end_line(force=True)
-        elif node.tag == "table" and node is not root:
+        elif node.tag == "table":
             out.block(True)
-            for line in _table(node):
+            for line in node.lines:
                 out.text(line, True)
                 out.end_line()
             out.block(True)
@@ -206,6 +235,8 @@ def render(root: Node | str) -> str:
             number = node.start
             inner = []
             for child in node.children:
+                if isinstance(child, str) and not node.seen:
+                    continue
                 mark = prefix
                 if node.tag in ("ul", "ol") and isinstance(child, Node) and child.tag == "li":
                     indent = " " * (len(prefix) - len(prefix.lstrip(" ")) + 2) if prefix else ""
@@ -217,7 +248,22 @@ def render(root: Node | str) -> str:
 
 
 def visible_text(page: str | None) -> str:
-    return render(parse(page)) if page else ""
+    if not page:
+        return ""
+    root = parse(page)
+    root.seen, work, tables = True, [root], []
+    while work:
+        node = work.pop()
+        if node.tag == "table":
+            tables.append(node)
+        for child in node.children:
+            if isinstance(child, Node) and not child.hidden:
+                child.seen = node.seen if child.seen is None else child.seen
+                work.append(child)
+    # Inner tables come after those around them, so going back each finds the tables in its cells laid out.
+    for table in reversed(tables):
+        table.lines = _table(table)
+    return render(root)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
