@@ -15,6 +15,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from velotrace.llm.columns import unused
 from velotrace.session import stored
 
 KINDS = ["email", "ip", "card", "phone"]
@@ -234,10 +235,15 @@ def find(spark: SparkSession, docs: DataFrame) -> DataFrame:
     chosen = select(proposed, learn(spark, proposed))
     place = F.array_position(F.array(*[F.lit(k) for k in KINDS]), F.col("kind"))
     listed = chosen.groupBy("doc_id", "text_key").agg(F.sort_array(F.collect_list(F.struct(place.alias("place"), "start", "end", "kind", "strict"))).alias("listed"))
-    listed = listed.select(F.struct("doc_id", "text_key", F.transform("listed", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["strict"].alias("strict"))).alias("spans")).alias("_found"))
-    same = docs["doc_id"].eqNullSafe(F.col("_found.doc_id")) & (F.xxhash64(docs["text"]) == F.col("_found.text_key"))
+    spans = F.transform("listed", lambda s: F.struct(*[s[c].alias(c) for c in ("kind", "start", "end", "strict")]))
+    # The key is a column before the join, so that a caller who drops the text doesn't shuffle it.
+    key, found = unused(docs, "text_key"), unused(docs, "found_spans")
+    listed = listed.select(F.struct("doc_id", "text_key", spans.alias("spans")).alias(found))
+    keyed = docs.withColumn(key, F.xxhash64("text"))
+    same = F.col("doc_id").eqNullSafe(F.col(f"{found}.doc_id")) & (F.col(key) == F.col(f"{found}.text_key"))
     none = F.array().cast("array<struct<kind:string,start:bigint,end:bigint,strict:boolean>>")
-    return docs.join(listed, same, "left").select(*[docs[c] for c in docs.columns if c != "spans"], F.coalesce("_found.spans", none).alias("spans"))
+    kept = [F.col(c) for c in docs.columns if c != "spans"]
+    return keyed.join(listed, same, "left").select(*kept, F.coalesce(f"{found}.spans", none).alias("spans"))
 
 
 def redacted(found: DataFrame) -> DataFrame:
