@@ -14,6 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from velotrace.llm.columns import unused
 from velotrace.session import stored
 
 BROADCAST_ROWS = 200_000  # rows of a few longs; a larger side is joined by a shuffle
@@ -21,12 +22,30 @@ BROADCAST_ROWS = 200_000  # rows of a few longs; a larger side is joined by a sh
 
 # Thai, Lao, Burmese, Khmer, Japanese and Chinese characters: their words have no blanks between them.
 UNSPACED = r"([\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}])"
+MAYBE_UNSPACED = r"[\u0E00-\x{3FFFF}]"
 
 
-def _normal(line: Column) -> Column:
-    """The line in lower case with single spaces between its words; an UNSPACED character is a word."""
-    line = F.regexp_replace(F.lower(line), UNSPACED, " $1 ")
-    return F.regexp_replace(F.btrim(line, F.lit(" \t\r\f\v")), r"[ \t\r\f\x0b]{2,}|[\t\r\f\x0b]", " ")
+def _normal(text: Column) -> Column:
+    """Text in lower case with single spaces between its words; an UNSPACED character is a word.
+
+    Lines may still begin or end with a space.
+    """
+    # The replacements are slow, and most texts need neither.
+    def spaced(text: Column) -> Column:
+        return F.when(text.rlike(MAYBE_UNSPACED), F.regexp_replace(text, UNSPACED, " $1 ")).otherwise(text)
+
+    def narrow(text: Column) -> Column:
+        wide = text.contains("  ")
+        for space in "\t\r\f\v":
+            wide = wide | text.contains(space)
+        return F.when(wide, F.regexp_replace(text, r"[ \t\r\f\x0b]{2,}|[\t\r\f\x0b]", " ")).otherwise(text)
+
+    return _once(_once(F.lower(text), spaced), narrow)
+
+
+def _once(value: Column, made: Callable[[Column], Column]) -> Column:
+    """``made`` from a value that is computed once, however often it is used: a lambda binds it."""
+    return F.transform(F.array(value), made)[0]
 
 
 def _small(df: DataFrame, rows: int) -> DataFrame:
@@ -53,40 +72,36 @@ def _outer_parts(line: Column, n: Column) -> Column:
         return F.struct(
             head.alias("head"),
             tail.alias("tail"),
-            F.xxhash64(outer(head), F.lit("|"), outer(-tail)).alias("value"),
+            F.xxhash64(head, tail, outer(head), F.lit("|"), outer(-tail)).alias("value"),
         )
 
     # Lambdas keep the generated code small enough for the JVM to compile it.
     blocks = F.sequence(F.lit(0), F.lit(3))
     lengths = F.array_distinct(F.array(rounded(n), rounded(n - 1)))
-    return F.array_distinct(F.flatten(F.transform(lengths, lambda g: F.transform(blocks, lambda b: part(g, b)))))
+    return F.flatten(F.transform(lengths, lambda g: F.transform(blocks, lambda b: part(g, b))))
 
 
 def _lines(docs: DataFrame, min_words: int) -> DataFrame:
     """One row for each line: where it stands, its keys unless it is empty, and, from ``min_words``
     words on, the parts by which lines within one edit are found."""
-    split = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.split("text", "\n").alias("lines"))
+    split = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.split(_normal(F.col("text")), "\n").alias("lines"))
     lines = split.select("doc_id", "text_key", F.posexplode("lines").alias("line_no", "line"))
-    lines = lines.withColumn("line", _normal(F.col("line")))
+    lines = lines.withColumn("line", F.trim("line"))
     n = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1
     filled, long = F.col("line") != "", F.col("n") >= min_words
     return lines.select("*", n.alias("n")).select(
         F.struct("doc_id", "line_no", "text_key").alias("place"),
         F.when(filled, F.xxhash64("line")).alias("line_key"),
         F.when(filled, F.hash("line")).alias("check_key"),
-        F.when(long, _outer_parts(F.col("line"), F.col("n"))).alias("parts"),
+        F.when(long, F.array_distinct(_outer_parts(F.col("line"), F.col("n"))["value"])).alias("parts"),
     )
 
 
 def _sharing_a_part(distinct: DataFrame) -> DataFrame:
     """(line, part) for every part that a line has in common with another line."""
-    parts = distinct.select("line_key", "check_key", F.inline("parts"))
-    shared = (
-        parts.groupBy("head", "tail", "value")
-        .agg(F.min("line_key").alias("low"), F.max("line_key").alias("high"))
-        .where("low <> high")
-    )
-    return parts.join(shared.select("head", "tail", "value"), ["head", "tail", "value"], "left_semi")
+    parts = distinct.select("line_key", "check_key", F.explode("parts").alias("value"))
+    shared = parts.groupBy("value").agg(F.min("line_key").alias("low"), F.max("line_key").alias("high")).where("low <> high")
+    return parts.join(shared.select("value"), "value", "left_semi")
 
 
 def _variants(lines: DataFrame) -> DataFrame:
@@ -198,16 +213,19 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, min_words: int = 5
     at_hand = seen.join(close.select(*keys).distinct(), keys, "left_semi").groupBy("first.doc_id", "first.text_key").agg(
         F.collect_list(F.struct("first", *keys)).alias("wanted")
     )
-    wanted = stored(spark, at_hand.toDF("_id", "_key", "_wanted"), "close-documents")
+    wanted = stored(spark, at_hand.toDF("doc", "key", "wanted"), "close-documents")
     texts = (
-        docs.select("doc_id", "text").join(_small(wanted, 4 * wanted.count()), _marked())
-        .select(F.inline(_with_lines(lambda line: F.transform("_wanted", lambda w: F.struct(
+        docs.select("doc_id", "text").join(_small(wanted, 4 * wanted.count()), _marked("doc", "key"))
+        .select(F.inline(_with_lines(lambda line: F.transform("wanted", lambda w: F.struct(
             w["line_key"].alias("line_key"), w["check_key"].alias("check_key"), w["first"].alias("first"),
-            F.split(_normal(line(w["first"]["line_no"])), " ").alias("words"),
+            F.split(F.trim(_normal(line(w["first"]["line_no"]))), " ").alias("words"),
         )))))
         .dropDuplicates(keys)
     )
-    texts = stored(spark, texts.join(close, keys), "close-line-texts")
+    # Only now are the places needed that a shared part stands for.
+    texts = texts.join(close.withColumnRenamed("value", "shared"), keys)
+    part = F.filter(_outer_parts(F.array_join("words", " "), F.size("words")), lambda p: p["value"] == F.col("shared"))[0]
+    texts = stored(spark, texts.withColumn("part", part).select(*keys, "first", "words", "part.*"), "close-line-texts")
     near = stored(spark, _with_earlier_neighbour(texts), "near-lines")
 
     gone = (
@@ -222,27 +240,27 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, min_words: int = 5
         .groupBy("place.doc_id", "place.text_key")
         .agg(F.collect_set("place.line_no").alias("removed"))
     )
-    removed = stored(spark, removed.toDF("_id", "_key", "_removed"), "removed-lines")
-    marked = docs.join(removed, _marked(), "left")
+    mark = unused(docs, "removed")
+    removed = stored(spark, removed.toDF("doc", "key", "numbers"), "removed-lines").select(F.struct("*").alias(mark))
+    marked = docs.join(removed, _marked(f"{mark}.doc", f"{mark}.key"), "left")
+    gone = F.col(f"{mark}.numbers")
     numbers = F.sequence(F.lit(0), F.length("text") - F.length(F.replace("text", F.lit("\n"), F.lit(""))))
-    left = F.array_except(numbers, F.col("_removed"))
-    text = F.when(F.col("_removed").isNull(), F.col("text")).otherwise(
-        F.array_join(_with_lines(lambda line: F.transform(left, line)), "\n")
-    )
+    left = F.array_except(numbers, gone)
+    text = F.when(gone.isNull(), F.col("text")).otherwise(F.array_join(_with_lines(lambda line: F.transform(left, line)), "\n"))
     return marked.select(
         *[text.alias("text") if c == "text" else F.col(c) for c in docs.columns if c != "lines_removed"],
-        F.coalesce(F.size("_removed"), F.lit(0)).alias("lines_removed"),
+        F.coalesce(F.size(gone), F.lit(0)).alias("lines_removed"),
     )
 
 
 def _with_lines(made: Callable[[Callable[[Column], Column]], Column]) -> Column:
     """A column made with access to the lines of ``text`` by number.
 
-    The text is split once for a row: the outer transform binds its lines to a variable.
+    The text is split once for a row.
     """
-    return F.transform(F.array(F.split("text", "\n")), lambda lines: made(lambda i: F.get(lines, i)))[0]
+    return _once(F.split("text", "\n"), lambda lines: made(lambda i: F.get(lines, i)))
 
 
-def _marked() -> Column:
-    """Whether a row of marks belongs to a document: same doc_id (``_id``) and text (``_key``)."""
-    return F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key"))
+def _marked(doc_id: str, text_key: str) -> Column:
+    """Whether a row of marks, with these columns, belongs to a document: same doc_id and text."""
+    return F.col("doc_id").eqNullSafe(F.col(doc_id)) & (F.xxhash64("text") == F.col(text_key))
