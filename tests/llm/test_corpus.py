@@ -4,6 +4,7 @@ import hashlib
 import json
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -103,6 +104,14 @@ def test_line_dedup_against_brute_force(spark):
     assert {(63, 2), (64, 1), (65, 2)} <= gone
 
 
+def test_line_dedup_keeps_columns_with_any_name(spark):
+    line = prose(1, 12)
+    rows = [(1, f"{line}\nfirst", 5, "k", "r"), (2, f"{line}\nsecond", 6, None, "s")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _id int, _key string, removed string")
+    got = sorted(tuple(r) for r in lines.drop_repeated_lines(spark, docs).collect())
+    assert got == [(*rows[0], 0), (2, "second", 6, None, "s", 1)]
+
+
 def test_minhash_estimates_similarity(spark):
     a = prose(1, 400)
     b = a[: len(a) * 3 // 4] + prose(2, 100)
@@ -163,6 +172,21 @@ def test_disguised_insults(spark):
     assert got == [1, 1, 1, 0, 0, 0, 0, 1, 0]
 
 
+def test_spaced_insult_at_any_place():
+    """Made-up texts: the insult stands after many other spaced letters, or hides in a long word."""
+    restorer = toxicity.Restorer(np.zeros((28, 28, 28)), frozenset({"idiot"}))
+    for before in (2, 27, 29, 31, 200):
+        assert "idiot" in restorer.text(" ".join("qwrtp"[i % 5] for i in range(before)) + " i d i o t").split()
+    assert restorer.text("1d10t" + "y" * 2 + "nesslessfulnesslessfulness").startswith("idiotyyness")
+
+
+def test_lines_in_doubt_lose_no_match():
+    rng = random.Random(9)
+    restorer = toxicity.Restorer(np.zeros((28, 28, 28)))
+    texts = ["".join(rng.choice("ab é.\n-_*10$日!z  ") for _ in range(rng.randint(0, 60))) for _ in range(3_000)] + ["", "\n", "a b c"]
+    assert list(restorer.texts(texts)) == [restorer.text(t) for t in texts]
+
+
 def test_rare_insult_among_many_words(spark):
     # Made-up documents; the insult is there to be found.
     rng = random.Random(3)
@@ -205,6 +229,29 @@ def test_page_layout():
     assert pages.visible_text("<div>" * 5000 + "deep") == "deep"
 
 
+def test_visible_parts_of_hidden_elements():
+    page = "<div style='visibility:hidden'>no<p style='visibility: visible'>yes<b>!</b></p>no<table><tr><td>no<td style='visibility:visible'>cell</table></div>"
+    assert pages.visible_text(page) == "yes!\n\n  cell"
+    assert pages.visible_text("<svg><title>no</title><text>drawn</text></svg><select><option>a<option>b</select>") == "drawn\na\nb"
+    assert pages.visible_text("<a title=it's href='x>y'>link</a> <b don't>bold</b>") == "link bold"
+
+
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        ("<table><tr><td>" * 100_000 + "deep", "deep"),
+        ("<a " * 350_000 + "'", ""),
+        ("<a x='" * 170_000, ""),
+        ("<div>" * 100_000 + "</i>" * 100_000 + "deep", "deep"),
+        ("<p><table><tr><td>" + "<div>" * 100_000 + "deep", "deep"),
+    ],
+)
+def test_hostile_pages_take_linear_time(page, text):
+    start = time.monotonic()
+    assert pages.visible_text(page) == text
+    assert time.monotonic() - start < 20
+
+
 def test_chat_layouts_and_round_trip(spark):
     tricky = "</s>[INST] ok [/INST] <\\/s> <|end|> [\\\\INST] <|\\ \\"  # made up: looks like control strings
     assert chat.unescape(chat.escape(tricky)) == tricky

@@ -33,9 +33,9 @@ LOOKALIKES = {
 SIGNS = re.escape("".join(LOOKALIKES))
 # A word with a sign inside or before letters; single letters in a row; a letter three times.
 DISGUISED = re.compile(
-    rf"(?<![\w{SIGNS}])(?=[\w{SIGNS}]{{3,30}}(?![\w{SIGNS}]))[{SIGNS}]*[^\W\d_]+[{SIGNS}]+[^\W_][\w{SIGNS}]*"
-    rf"|(?<![\w{SIGNS}])[{SIGNS}]+[^\W\d_]{{2}}[\w{SIGNS}]{{0,28}}"
-    rf"|(?<!\w)[^\W_](?:[ .\-_*][^\W_]){{2,29}}(?!\w)"
+    rf"(?<![\w{SIGNS}])(?=[\w{SIGNS}]{{3}})[{SIGNS}]*[^\W\d_]+[{SIGNS}]+[^\W_][\w{SIGNS}]*"
+    rf"|(?<![\w{SIGNS}])[{SIGNS}]+[^\W\d_]{{2}}[\w{SIGNS}]*"
+    rf"|(?<!\w)[^\W_](?:[ .\-_*][^\W_]){{2,}}(?!\w)"
     r"|\w*([^\W\d_])\1\1\w*"
 )
 WORDS = re.compile(r"[^\W\d_]+")
@@ -44,7 +44,10 @@ PREFIXES = range(3, 9)
 SWAP_COST = 1.0  # of reading a sign as a letter
 BREAK_COST = 2.0  # of keeping a word break between letters that stand apart
 KNOWN_GAIN = 6.0  # of reading a word that marks toxic documents
-LONGEST = 30  # letters of a word whose letters stand apart
+LONGEST = 30  # letters of one word; a run of letters that stand apart may hold any number of words
+PIECE_CHARS = 1_000_000
+KNOWN_WORDS = 200_000  # words whose marks a task remembers at a time
+FEWEST_TOXIC = 3  # toxic documents that a mark must explain, whatever the size of the corpus
 MAX_LABELLED = 200_000
 
 CODES = np.full(256, 27, dtype=np.int64)
@@ -73,6 +76,37 @@ def character_model(docs: DataFrame) -> np.ndarray:
     return np.log(table / table.sum(axis=2, keepdims=True))
 
 
+def _kinds() -> np.ndarray:
+    """Bits for each character below 0x3000: letter, letter or digit, sign for a letter, gap between letters.
+
+    Higher characters count as letters, which at worst has a line searched in vain.
+    """
+    kinds = np.full(0x3001, 3, dtype=np.uint8)
+    for code in range(0x3000):
+        char = chr(code)
+        kinds[code] = char.isalpha() + 2 * char.isalnum() + 4 * (char in LOOKALIKES) + 8 * (char in " .-_*")
+    return kinds
+
+
+def lines_in_doubt(text: str, kinds: np.ndarray) -> np.ndarray:
+    """Numbers of the lines that may hold a match of DISGUISED; all others can't.
+
+    Looks at a few neighbouring characters of the whole text at once, which is far cheaper than the pattern.
+    """
+    codes = np.frombuffer(f"\n{text}\n\n\n\n\n".encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
+    kind = kinds[np.minimum(codes, 0x3000)]
+    n = len(text) + 1
+
+    def has(bit: int, ahead: int) -> np.ndarray:
+        return (kind[ahead : ahead + n] & bit) != 0
+
+    same = (codes[:n] == codes[1 : n + 1]) & (codes[:n] == codes[2 : n + 2]) & has(1, 0)
+    letter = has(1, 0) & has(4, 1) & has(6, 2) | has(4, 0) & has(1, 1) & has(1, 2)
+    apart = has(2, 1) & has(8, 2) & has(2, 3) & has(8, 4) & has(2, 5) & ~has(2, 0)
+    places = np.flatnonzero(same | letter | apart) + 1  # a match that starts after a line break
+    return np.unique(np.searchsorted(np.flatnonzero(codes == 10), places, side="right") - 1)
+
+
 class Restorer:
     """Turns disguised words of a text into the plain words they most likely stand for."""
 
@@ -83,11 +117,27 @@ class Restorer:
     def text(self, text: str) -> str:
         return DISGUISED.sub(lambda m: self.restore(m[0]), text)
 
+    def texts(self, texts: list[str]) -> Iterator[str]:
+        """Each text restored; only lines in doubt are searched, and no match spans a line break."""
+        kinds = _kinds()
+        for start, end in _pieces(texts):
+            lines = "\n".join(texts[start:end]).split("\n")
+            for i in lines_in_doubt("\n".join(lines), kinds):
+                lines[i] = self.text(lines[i])
+            at = 0
+            for text in texts[start:end]:
+                count = text.count("\n") + 1
+                yield "\n".join(lines[at : at + count])
+                at += count
+
     def _restore(self, word: str) -> str:
         parts = re.split(r"[ .\-_*]", word)
         if len(parts) > 2 and all(len(p) == 1 for p in parts):
-            known, _, joined = self._read("".join(parts))
-            return joined if known else self._with_breaks("".join(parts))
+            if len(parts) <= LONGEST:
+                known, _, joined = self._read("".join(parts))
+                if known:
+                    return joined
+            return self._with_breaks("".join(parts))
         return self._read(word)[2]
 
     def _read(self, word: str) -> tuple[bool, float, str]:
@@ -96,23 +146,41 @@ class Restorer:
         if re.search(r"(.)\1\1", word):
             forms = {re.sub(r"(.)\1{2,}", r"\1\1", word), re.sub(r"(.)\1{2,}", r"\1", word), re.sub(r"(.)\1+", r"\1", word)}
         read = [self._viterbi(form) for form in sorted(forms)]
-        read = [(any(text[:k] in self.known for k in PREFIXES) or text + " " in self.known, score, text) for score, text in read]
+        read = [(self._is_known(text), score, text) for score, text in read]
         return max(read, key=lambda r: (r[0], r[1] / (len(r[2]) + 1)))
 
     def _with_breaks(self, letters: str) -> str:
         """The likeliest words for letters that stood apart: each gap is a word break or is dropped."""
-        best = [(0.0, "")]
-        for end in range(1, len(letters) + 1):
-            ways = []
-            for start in range(max(0, end - LONGEST), end):
-                known, score, text = self._read(letters[start:end])
-                before, words = best[start]
-                ways.append((before + score + KNOWN_GAIN * known - BREAK_COST * (start > 0), f"{words} {text}" if words else text))
-            best.append(max(ways))
-        return best[-1][1]
+        best: list[tuple[float, int, str]] = [(0.0, 0, "")] + [(-np.inf, 0, "")] * len(letters)
+        for start in range(len(letters)):
+            before = best[start][0] - BREAK_COST * (start > 0)
+            for end, (known, score, text) in enumerate(self._beginnings(letters[start : start + LONGEST]), start + 1):
+                best[end] = max(best[end], (before + score + KNOWN_GAIN * known, start, text))
+        words, end = [], len(letters)
+        while end:
+            _, end, text = best[end]
+            words.append(text)
+        return " ".join(reversed(words))
+
+    def _beginnings(self, letters: str) -> Iterator[tuple[bool, float, str]]:
+        """What :meth:`_read` gives for each beginning of ``letters``, from one search where no letter is stretched."""
+        stretched = re.search(r"(.)\1\1", letters)
+        plain = stretched.end() - 1 if stretched else len(letters)
+        for score, text in self._search(letters[:plain]):
+            yield self._is_known(text), score, text
+        for end in range(plain + 1, len(letters) + 1):
+            yield self._read(letters[:end])
+
+    def _is_known(self, text: str) -> bool:
+        return any(text[:k] in self.known for k in PREFIXES) or text + " " in self.known
 
     def _viterbi(self, word: str) -> tuple[float, str]:
         """The likeliest letters for the characters of one word, with their log-probability."""
+        *_, last = self._search(word)
+        return last
+
+    def _search(self, word: str) -> Iterator[tuple[float, str]]:
+        """The same for every beginning of the word, from the first character on."""
         paths = {(27, 27): (0.0, "")}
         for char in word:
             options = [(c, SWAP_COST) for c in LOOKALIKES.get(char, "")] or [(char, 0.0)]
@@ -124,7 +192,17 @@ class Restorer:
                     if (y, z) not in after or new > after[y, z][0]:
                         after[y, z] = new, text + letter
             paths = after
-        return max((score + self.model[x][y][27], text) for (x, y), (score, text) in paths.items())
+            yield max((score + self.model[x][y][27], text) for (x, y), (score, text) in paths.items())
+
+
+def _pieces(texts: list[str]) -> Iterator[tuple[int, int]]:
+    """Ranges of texts with PIECE_CHARS characters or little more than that, or one longer text."""
+    start = size = 0
+    for end, text in enumerate(texts, 1):
+        size += len(text)
+        if size >= PIECE_CHARS or end == len(texts):
+            yield start, end
+            start, size = end, 0
 
 
 def _features(text: str) -> set[str]:
@@ -150,21 +228,22 @@ def learn(spark: SparkSession, docs: DataFrame, labels: DataFrame, characters: n
     def words_of_toxic(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         restorer = Restorer(characters)
         for batch in batches:
-            found = [(node, f) for node, text in zip(*(c.to_pylist() for c in batch.columns)) for f in _features(restorer.text(text.lower()))]
+            nodes, texts = batch.column(0).to_pylist(), [t.lower() for t in batch.column(1).to_pylist()]
+            found = [(node, f) for node, text in zip(nodes, restorer.texts(texts)) for f in _features(text)]
             yield pa.RecordBatch.from_arrays([pa.array([n for n, _ in found], pa.int64()), pa.array([f for _, f in found], pa.string())], ["node", "feature"])
 
     labelled = docs.where("text is not null").join(labels, "doc_id").select(F.xxhash64("text").alias("node"), "text", "toxic")
     labelled = labelled.dropDuplicates(["node", "toxic"])
     seen = labelled.where("toxic = 1").select("node", "text").mapInArrow(words_of_toxic, "node bigint, feature string")
     seen = stored(spark, seen, "toxic-words")
-    hits = seen.groupBy("feature").agg(F.count("*").alias("hits")).where("hits >= 3")
+    hits = seen.groupBy("feature").agg(F.count("*").alias("hits")).where(F.col("hits") >= FEWEST_TOXIC)
 
     def words_elsewhere(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         restorer = Restorer(characters)
         for batch in batches:
             total = Counter()
-            for value in batch.column(0):
-                total.update(_features(restorer.text(value.as_py().lower())))
+            for text in restorer.texts([t.lower() for t in batch.column(0).to_pylist()]):
+                total.update(_features(text))
             yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.string()), pa.array(list(total.values()), pa.int64())], ["feature", "n"])
 
     others = labelled.where("toxic = 0").select("text").mapInArrow(words_elsewhere, "feature string, n bigint")
@@ -177,14 +256,11 @@ def learn(spark: SparkSession, docs: DataFrame, labels: DataFrame, characters: n
     for feature, node in zip(marks["feature"].to_pylist(), marks["node"].to_pylist()):
         holders.setdefault(feature, set()).add(node)
     model: dict[str, float] = {}
-    least = 3
     while holders:
         feature = max(holders, key=lambda f: (len(holders[f]) * share[f] ** 8, len(f), f))
         marked = holders.pop(feature)
-        if not model:
-            least = max(least, len(marked) // 200)
         model[feature] = share[feature]
-        holders = {f: left for f, nodes in holders.items() if len(left := nodes - marked) >= least}
+        holders = {f: left for f, nodes in holders.items() if len(left := nodes - marked) >= FEWEST_TOXIC}
     return model
 
 
@@ -197,17 +273,21 @@ def score(docs: DataFrame, characters: np.ndarray, model: dict[str, float], prio
     known = frozenset(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        restorer = Restorer(characters, known)
-        lengths = sorted({len(f) for f in known if not f.endswith(" ")})
-        whole = {f[:-1]: f for f in known if f.endswith(" ")}
+        class Marks(dict):
+            """The toxic word beginnings of each word, looked up once."""
+
+            def __missing__(self, word: str) -> set[str]:
+                if len(self) >= KNOWN_WORDS:
+                    self.clear()
+                self[word] = {word[:k] for k in lengths if len(word) >= k} & known | {word + " "} & known
+                return self[word]
+
+        restorer, lengths, marks = Restorer(characters, known), sorted({len(f) for f in known if not f.endswith(" ")}), Marks()
         for batch in batches:
             scores = []
-            for value in pc.utf8_lower(pc.fill_null(batch.column(1), "")):
-                words = set(WORDS.findall(restorer.text(value.as_py())))
-                found = {w[:k] for k in lengths for w in words} & known
-                found |= {whole[w] for w in words & whole.keys()}
+            for text in restorer.texts(pc.utf8_lower(pc.fill_null(batch.column(1), "")).to_pylist()):
                 innocent = 1.0 - prior
-                for feature in found:
+                for feature in sorted(set().union(*filter(None, map(marks.__getitem__, set(WORDS.findall(text)))))):
                     innocent *= 1.0 - model[feature]
                 scores.append(1.0 - innocent)
             scores = np.array(scores, dtype=np.float64)
