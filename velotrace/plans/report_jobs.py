@@ -6,13 +6,19 @@ checkpoint into the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
-from velotrace.operators import approx, city_models, devices, fleet, models, rebalancing, reports, spatial, staging, summaries, trips
+from velotrace.operators import (
+    approx, city_models, devices, fleet, models, publishing, rebalancing, reports, spatial, staging, summaries, trips, workshop,
+)
 from velotrace.plans.trip_jobs import all_trips, staged
 from velotrace.session import checkpoint_root, fresh_dir, stored
 from velotrace.sources import tables
 
+log = logging.getLogger(__name__)
+
 
 def _delivered(spark, data_dir):
     return tables.read_delivered_pings(spark, data_dir)
@@ -302,3 +308,16 @@ def gap_limits_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_correlation_significance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlations of daily rides with the weather and how likely chance alone gives them."""
     return city_models.weather_significance(staged(spark, data_dir), all_trips(spark, data_dir), _weather(spark, data_dir))
+
+
+def time_to_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each model's vehicles still running after so many hours without a maintenance stop."""
+    pings = staged(spark, data_dir)
+    return workshop.time_to_maintenance(pings, trips.extract_trips(pings, per_day=False))
+
+
+def open_ride_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A table of rides for the public, in groups of at least five vehicles."""
+    published, withheld = publishing.open_rides(spark, all_trips(spark, data_dir))
+    log.info("%d rides withheld", withheld)
+    return stored(spark, published, "open-rides")
