@@ -217,7 +217,7 @@ def test_likelihood_tells_rare_words_apart(spark):
     _, _, hashes, _ = next(W.column_words(pa.array(made)))
     tokens = scoring.token_ids(hashes, np.zeros(0, np.uint64))
     other = next(w for w, t in zip(made[1:], tokens[1:]) if t == tokens[0])
-    texts = [t + " rare" * (i < 20) for i, t in enumerate(texts)] + [f"w1 w2 {w} w3 w4" for w in ("rare", other, other)]
+    texts = [t + " rare" * (i < 20) for i, t in enumerate(texts)] + ["rare", other, other]
     got = {r.doc_id: r.log_likelihood for r in scoring.score(spark, frame(spark, texts)).collect()}
     assert abs(got[30] - got[31] - np.log(21 / 2)) < 1e-4 and got[31] == pytest.approx(got[32])
 

@@ -12,6 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,13 +22,16 @@ from velotrace.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-CLASSES, MEMBERS = 32, 32  # the vocabulary: every class has as many tokens
+CLASSES, MEMBERS = 32, 32  # predicted tokens: every class has as many
 VOCABULARY = CLASSES * MEMBERS
-FREQUENT = 768  # tokens of their own; the other words share the remaining ones by their hash
-EDGE = VOCABULARY  # stands for the places before and after a text
+FREQUENT = 768  # words with a token of their own; on the others, all words share by their counts
+SHARED = 256  # embeddings that the words without their own share
 HIDDEN = 16
 OFFSETS = (-2, -1, 1, 2)
 BATCH = 4096
+LEAST_SHARD = 1_000_000  # tokens that one copy of the network learns from, or more for a large network:
+PER_EMBEDDING = 200
+SLICE = 1024  # weights that are averaged together
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -42,10 +46,18 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def frequent_words(counts: DataFrame) -> np.ndarray:
-    """Sorted hashes of the most frequent words."""
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
-    return np.sort(top["word"].to_numpy().view(np.uint64))
+def known_words(tokens: int) -> int:
+    """How many words have an embedding of their own in a corpus of so many tokens.
+
+    The number grows with the corpus, but slower than it, so that the network fits a task at any size.
+    """
+    return max(FREQUENT, int(16 * tokens ** (1 / 3)))
+
+
+def frequent_words(counts: DataFrame, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the ``n`` most frequent words and their counts, most frequent first."""
+    top = counts.orderBy(F.desc("n"), "word").limit(n).toArrow()
+    return top["word"].to_numpy().view(np.uint64), top["n"].to_numpy()
 
 
 def shared_token_sizes(counts: DataFrame, frequent: np.ndarray) -> np.ndarray:
@@ -94,16 +106,44 @@ def token_ids(hashes: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     return ids % CLASSES * MEMBERS + ids // CLASSES
 
 
-def contexts(ids: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """The tokens at OFFSETS around each token of the same row, EDGE beyond its ends."""
-    n = len(ids)
+class Vocabulary:
+    """The predicted token and the embedding of every word.
+
+    ``words`` are the most frequent ones, in that order; each has its own embedding.  A rare word is seldom
+    trained, so its embedding moves in larger steps (``gain``).
+    """
+
+    def __init__(self, words: np.ndarray, counts: np.ndarray):
+        order = np.argsort(words)
+        self.words = words[order]
+        self.frequent = np.sort(words[:FREQUENT])
+        self.tokens = token_ids(self.words, self.frequent)
+        self.size = len(words) + SHARED
+        self.edge = self.size  # stands for the places before and after a text
+        self.gain = np.ones(self.size + 1, dtype=np.float32)
+        if len(words) > FREQUENT:
+            self.gain[: len(words)] = np.maximum(1, counts[FREQUENT] / counts[order]) ** 0.5
+
+    def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Token and embedding number of each word."""
+        tokens = token_ids(hashes, self.words[:0])
+        places = len(self.words) + (hashes >> np.uint64(20)).astype(np.int64) % SHARED
+        if len(self.words):
+            at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
+            known = self.words[at] == hashes
+            tokens, places = np.where(known, self.tokens[at], tokens), np.where(known, at, places)
+        return tokens, places
+
+
+def contexts(places: np.ndarray, rows: np.ndarray, edge: int) -> np.ndarray:
+    """The embedding numbers at OFFSETS around each token of the same row, ``edge`` beyond its ends."""
     first, end = np.repeat(rows[:-1], np.diff(rows)), np.repeat(rows[1:], np.diff(rows))
-    out = np.full((len(OFFSETS), n), EDGE, dtype=np.int64)
-    place = np.arange(n)
+    out = np.full((len(OFFSETS), len(places)), edge, dtype=np.int64)
+    here = np.arange(len(places))
     for k, offset in enumerate(OFFSETS):
-        at = place + offset
+        at = here + offset
         inside = (at >= first) & (at < end)
-        out[k, inside] = ids[at[inside]]
+        out[k, inside] = places[at[inside]]
     return out
 
 
@@ -115,21 +155,20 @@ def _log_softmax(x: np.ndarray) -> np.ndarray:
 class Network:
     """Embeddings by place in the window, one hidden layer, and a softmax in two steps: class, member."""
 
-    SHAPES = {
-        "embed": (len(OFFSETS), VOCABULARY + 1, HIDDEN),
-        "to_class": (HIDDEN, CLASSES),
-        "class_bias": (CLASSES,),
-        "to_member": (CLASSES, HIDDEN, MEMBERS),
-        "member_bias": (CLASSES, MEMBERS),
-    }
-
-    def __init__(self, flat: np.ndarray | None = None, seed: int = 3):
-        size = sum(int(np.prod(s)) for s in self.SHAPES.values())
+    def __init__(self, flat: np.ndarray | None = None, seed: int = 3, embeddings: int = SHARED):
+        shapes = {
+            "to_class": (HIDDEN, CLASSES),
+            "class_bias": (CLASSES,),
+            "to_member": (CLASSES, HIDDEN, MEMBERS),
+            "member_bias": (CLASSES, MEMBERS),
+            "embed": (len(OFFSETS), embeddings + 1, HIDDEN),
+        }
+        size = sum(int(np.prod(s)) for s in shapes.values())
         if flat is None:
             flat = np.random.default_rng(seed).normal(0, 0.1, size)
         self.flat = flat.astype(np.float32)
         at = 0
-        for name, shape in self.SHAPES.items():
+        for name, shape in shapes.items():
             n = int(np.prod(shape))
             setattr(self, name, self.flat[at : at + n].reshape(shape))  # views: training changes flat
             at += n
@@ -158,8 +197,9 @@ class Network:
             out[a : a + len(some)] = result
         return out
 
-    def train(self, context: np.ndarray, ids: np.ndarray, rate: float) -> None:
-        """One pass of gradient descent over the tokens, in small batches."""
+    def train(self, context: np.ndarray, ids: np.ndarray, rate: float, gain: np.ndarray) -> None:
+        """One pass of gradient descent over the tokens, in small batches; ``gain`` scales the steps of embeddings."""
+        narrow = np.uint16 if len(gain) <= 1 << 16 else np.uint32  # 16 bits sort in linear time
         for a in range(0, len(ids), BATCH):
             around, some = context[:, a : a + BATCH], ids[a : a + BATCH]
             n, place = len(some), np.arange(len(some))
@@ -184,54 +224,67 @@ class Network:
             back *= 1 - hidden * hidden
             back *= -step
             for k in range(len(OFFSETS)):
-                order = np.argsort(around[k].astype(np.uint16), kind="stable")
+                order = np.argsort(around[k].astype(narrow), kind="stable")
                 sorted_ids = around[k][order]
                 new = np.flatnonzero(np.diff(sorted_ids, prepend=-1))
-                self.embed[k][sorted_ids[new]] += np.add.reduceat(back[order], new)
+                moved = sorted_ids[new]
+                self.embed[k][moved] += np.add.reduceat(back[order], new) * gain[moved, None]
 
 
-def _tokens(column: pa.Array, frequent: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def _tokens(column: pa.Array, known: Vocabulary) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Rows, tokens, contexts and row offsets, piece by piece."""
     for a, b, hashes, rows in W.column_words(pc.utf8_lower(pc.fill_null(column, ""))):
-        yield a, b, token_ids(hashes, frequent), rows
+        tokens, places = known.look_up(hashes)
+        yield a, b, tokens, contexts(places, rows, known.edge), rows
 
 
-def train(docs: DataFrame, frequent: np.ndarray, rounds: int = 3, rate: float = 20.0) -> np.ndarray:
+def train(docs: DataFrame, known: Vocabulary, tokens: int, rounds: int = 3, rate: float = 20.0) -> np.ndarray:
     """The network's weights after training on every document once.
 
-    The documents are dealt to ``rounds`` rounds by their hash.  In a round, each task trains a copy
-    of the network on its documents; the copies are then averaged by their number of tokens, first
-    in groups of tasks, so that no single task receives all of them.
+    Each round takes its share of the documents and deals them, by their hash and in its order, to shards
+    whose number depends on ``tokens``, the size of the corpus.  So the weights are the same however
+    the input is split.  A copy of the network learns from each shard; then every slice of the weights is
+    averaged over the copies by their number of tokens, in as many tasks as there is work for.
     """
-    flat = Network().flat
+    flat = Network(embeddings=known.size).flat
+    shards = 1 + tokens // rounds // max(LEAST_SHARD, PER_EMBEDDING * known.size)
+    named = docs.select("text", F.xxhash64("doc_id", "text").alias("h"))
 
     for k in range(rounds):
         start = flat
 
         def run(batches: Iterator[pa.RecordBatch], start=start) -> Iterator[pa.RecordBatch]:
-            network, seen = Network(start.copy()), 0
+            network, seen = Network(start.copy(), embeddings=known.size), 0
             for batch in batches:
-                for _, _, ids, rows in _tokens(batch.column(0), frequent):
+                for _, _, ids, around, _ in _tokens(batch.column(0), known):
                     if len(ids):
-                        network.train(contexts(ids, rows), ids, rate)
+                        network.train(around, ids, rate, known.gain)
                         seen += len(ids)
             if seen:
-                yield pa.RecordBatch.from_arrays([pa.array([seen]), pa.array([network.flat.tobytes()])], ["tokens", "weights"])
+                slices = [network.flat[i : i + SLICE].tobytes() for i in range(0, len(network.flat), SLICE)]
+                n = len(slices)
+                shard = TaskContext.get().partitionId()
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.arange(n)), pa.array(np.full(n, shard)), pa.array(np.full(n, seen)), pa.array(slices)],
+                    ["slice", "shard", "tokens", "weights"],
+                )
 
         def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums, n = None, 0
+            sums, seen = {}, {}
             for batch in batches:
-                for tokens, weights in zip(batch.column(0).to_pylist(), batch.column(1)):
-                    part = np.frombuffer(weights.as_buffer(), dtype=np.float32).astype(np.float64) * tokens
-                    sums, n = part if sums is None else sums + part, n + tokens
-            if n:
-                yield pa.RecordBatch.from_arrays([pa.array([n]), pa.array([(sums / n).astype(np.float32).tobytes()])], ["tokens", "weights"])
-
-        kind = "tokens bigint, weights binary"
-        part = docs.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == k).select("text")
-        copies = part.mapInArrow(run, kind).repartition(8).mapInArrow(merge, kind).collect()
-        if copies:
-            total = sum(r["tokens"] for r in copies)
-            flat = sum(np.frombuffer(bytes(r["weights"]), dtype=np.float32) * (r["tokens"] / total) for r in copies)
+                for at, n, weights in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist(), batch.column(3)):
+                    part = np.frombuffer(weights.as_buffer(), dtype=np.float32).astype(np.float64) * n
+                    sums[at] = sums[at] + part if at in sums else part
+                    seen[at] = seen.get(at, 0) + n
+            means = [(sums[at] / seen[at]).astype(np.float32).tobytes() for at in sums]
+            yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int64()), pa.array(means, pa.binary())], ["slice", "weights"])
+
+        part = named.where(F.pmod("h", F.lit(rounds)) == k).repartition(shards, "h").sortWithinPartitions("h").select("text")
+        copies = part.mapInArrow(run, "slice bigint, shard bigint, tokens bigint, weights binary")
+        ordered = copies.repartition("slice").sortWithinPartitions("slice", "shard")
+        means = ordered.mapInArrow(merge, "slice bigint, weights binary").orderBy("slice").collect()
+        if means:
+            flat = np.frombuffer(b"".join(bytes(r["weights"]) for r in means), dtype=np.float32)
     return flat
 
 
@@ -240,19 +293,21 @@ def score(spark: SparkSession, docs: DataFrame, rounds: int = 3) -> DataFrame:
 
     log_likelihood sums the log-probability of each word given the two words on either side.  For
     a rare word it is that of the token it shares, times the word's share of all words on that token.
+    The scores depend on the documents only, not on how they are split among tasks.
     Null and empty texts have no tokens, a sum of 0 and a null mean.
     """
     counts = stored(spark, word_counts(docs), "word-counts")
-    frequent = frequent_words(counts)
-    shared = shared_token_sizes(counts, frequent)
-    weights = train(docs, frequent, rounds)
+    tokens = counts.agg(F.sum("n")).first()[0] or 0
+    known = Vocabulary(*frequent_words(counts, known_words(tokens)))
+    shared = shared_token_sizes(counts, known.frequent)
+    weights = train(docs, known, tokens, rounds)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network, log_size = Network(weights), np.log(np.maximum(shared, 1))
+        network, log_size = Network(weights, embeddings=known.size), np.log(np.maximum(shared, 1))
         for batch in batches:
             n, rare, sums = np.zeros(batch.num_rows, dtype=np.int64), np.zeros(batch.num_rows, dtype=np.int64), np.zeros(batch.num_rows)
-            for a, b, ids, rows in _tokens(batch.column(1), frequent):
-                total = np.concatenate(([0.0], np.cumsum(network.log_probabilities(contexts(ids, rows), ids) - log_size[ids])))
+            for a, b, ids, around, rows in _tokens(batch.column(1), known):
+                total = np.concatenate(([0.0], np.cumsum(network.log_probabilities(around, ids) - log_size[ids])))
                 seldom = np.concatenate(([0], np.cumsum(shared[ids] > 0)))
                 n[a:b], sums[a:b], rare[a:b] = np.diff(rows), total[rows[1:]] - total[rows[:-1]], seldom[rows[1:]] - seldom[rows[:-1]]
             yield pa.RecordBatch.from_arrays(
@@ -263,6 +318,6 @@ def score(spark: SparkSession, docs: DataFrame, rounds: int = 3) -> DataFrame:
     found = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).mapInArrow(
         run, f"doc_id {kind}, text_key bigint, tokens bigint, rare bigint, total double"
     )
-    found = found.join(rare_word_counts(docs, counts, frequent, shared), "text_key", "left")
+    found = found.join(rare_word_counts(docs, counts, known.frequent, shared), "text_key", "left")
     total = F.col("total") + F.coalesce(F.col("rare") * F.col("rarity"), F.lit(0.0))
     return found.select("doc_id", "tokens", total.alias("log_likelihood"), F.when(F.col("tokens") > 0, total / F.col("tokens")).alias("per_token"))
