@@ -126,30 +126,43 @@ class Vocabulary:
 
     def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Token and embedding number of each word."""
-        tokens = token_ids(hashes, self.words[:0])
-        places = len(self.words) + (hashes >> np.uint64(20)).astype(np.int64) % SHARED
-        if len(self.words):
-            at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-            known = self.words[at] == hashes
-            tokens, places = np.where(known, self.tokens[at], tokens), np.where(known, at, places)
+        if not len(self.words):
+            return token_ids(hashes, self.words), (hashes >> np.uint64(20)).astype(np.int64) % SHARED
+        places = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
+        tokens = self.tokens[places]
+        rare = np.flatnonzero(self.words[places] != hashes)
+        tokens[rare] = token_ids(hashes[rare], self.words[:0])
+        places[rare] = len(self.words) + (hashes[rare] >> np.uint64(20)).astype(np.int64) % SHARED
         return tokens, places
 
 
 def contexts(places: np.ndarray, rows: np.ndarray, edge: int) -> np.ndarray:
     """The embedding numbers at OFFSETS around each token of the same row, ``edge`` beyond its ends."""
-    first, end = np.repeat(rows[:-1], np.diff(rows)), np.repeat(rows[1:], np.diff(rows))
     out = np.full((len(OFFSETS), len(places)), edge, dtype=np.int64)
-    here = np.arange(len(places))
     for k, offset in enumerate(OFFSETS):
-        at = here + offset
-        inside = (at >= first) & (at < end)
-        out[k, inside] = places[at[inside]]
+        n = abs(offset)
+        if offset < 0:
+            out[k, n:] = places[:-n]
+        else:
+            out[k, :-n] = places[n:]
+        for j in range(n):  # what came from another row
+            at = rows[:-1] + j if offset < 0 else rows[1:] - 1 - j
+            out[k, at[(at >= rows[:-1]) & (at < rows[1:])]] = edge
     return out
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+def _softmax(x: np.ndarray) -> np.ndarray:
+    x -= x.max(axis=1, keepdims=True)
+    np.exp(x, out=x)
+    x /= x.sum(axis=1, keepdims=True)
+    return x
+
+
+def _log_share(x: np.ndarray, of: np.ndarray) -> np.ndarray:
+    """The logarithm of one softmax value of each row."""
+    x -= x.max(axis=1, keepdims=True)
+    own = x[np.arange(len(x)), of]
+    return own - np.log(np.exp(x, out=x).sum(axis=1))
 
 
 class Network:
@@ -186,14 +199,13 @@ class Network:
             some = ids[a : a + 16 * BATCH]
             hidden = self.hidden(context[:, a : a + 16 * BATCH])
             group, member = some // MEMBERS, some % MEMBERS
-            result = _log_softmax(hidden @ self.to_class + self.class_bias)[np.arange(len(some)), group]
+            result = _log_share(hidden @ self.to_class + self.class_bias, group)
             order = np.argsort(group.astype(np.uint8), kind="stable")
             cuts = np.searchsorted(group[order], np.arange(CLASSES + 1))
             for c in range(CLASSES):
                 at = order[cuts[c] : cuts[c + 1]]
                 if len(at):
-                    inner = _log_softmax(hidden[at] @ self.to_member[c] + self.member_bias[c])
-                    result[at] += inner[np.arange(len(at)), member[at]]
+                    result[at] += _log_share(hidden[at] @ self.to_member[c] + self.member_bias[c], member[at])
             out[a : a + len(some)] = result
         return out
 
@@ -206,7 +218,7 @@ class Network:
             step = np.float32(rate * min(1.0, n / BATCH) / n)
             hidden = self.hidden(around)
             group, member = some // MEMBERS, some % MEMBERS
-            error = np.exp(_log_softmax(hidden @ self.to_class + self.class_bias))
+            error = _softmax(hidden @ self.to_class + self.class_bias)
             error[place, group] -= 1
             back = error @ self.to_class.T
             order = np.argsort(group.astype(np.uint8), kind="stable")
@@ -214,7 +226,7 @@ class Network:
             for c in range(CLASSES):
                 at = order[cuts[c] : cuts[c + 1]]
                 if len(at):
-                    inner = np.exp(_log_softmax(hidden[at] @ self.to_member[c] + self.member_bias[c]))
+                    inner = _softmax(hidden[at] @ self.to_member[c] + self.member_bias[c])
                     inner[np.arange(len(at)), member[at]] -= 1
                     back[at] += inner @ self.to_member[c].T
                     self.to_member[c] -= step * (hidden[at].T @ inner)
@@ -243,8 +255,8 @@ def train(docs: DataFrame, known: Vocabulary, tokens: int, rounds: int = 3, rate
 
     Each round takes its share of the documents and deals them, by their hash and in its order, to shards
     whose number depends on ``tokens``, the size of the corpus.  So the weights are the same however
-    the input is split.  A copy of the network learns from each shard; then every slice of the weights is
-    averaged over the copies by their number of tokens, in as many tasks as there is work for.
+    the input is split.  A copy of the network learns from each shard; then every slice of what the copies
+    learnt is averaged by their number of tokens, in as many tasks as there is work for.
     """
     flat = Network(embeddings=known.size).flat
     shards = 1 + tokens // rounds // max(LEAST_SHARD, PER_EMBEDDING * known.size)
@@ -261,30 +273,32 @@ def train(docs: DataFrame, known: Vocabulary, tokens: int, rounds: int = 3, rate
                         network.train(around, ids, rate, known.gain)
                         seen += len(ids)
             if seen:
-                slices = [network.flat[i : i + SLICE].tobytes() for i in range(0, len(network.flat), SLICE)]
+                # What a copy learnt needs few digits, and embeddings of words that it never saw compress to nothing.
+                learnt = (network.flat - start).astype(np.float16)
+                slices = [learnt[i : i + SLICE].tobytes() for i in range(0, len(learnt), SLICE)]
                 n = len(slices)
                 shard = TaskContext.get().partitionId()
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.arange(n)), pa.array(np.full(n, shard)), pa.array(np.full(n, seen)), pa.array(slices)],
-                    ["slice", "shard", "tokens", "weights"],
+                    ["slice", "shard", "tokens", "learnt"],
                 )
 
         def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sums, seen = {}, {}
             for batch in batches:
                 for at, n, weights in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist(), batch.column(3)):
-                    part = np.frombuffer(weights.as_buffer(), dtype=np.float32).astype(np.float64) * n
+                    part = np.frombuffer(weights.as_buffer(), dtype=np.float16).astype(np.float64) * n
                     sums[at] = sums[at] + part if at in sums else part
                     seen[at] = seen.get(at, 0) + n
             means = [(sums[at] / seen[at]).astype(np.float32).tobytes() for at in sums]
-            yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int64()), pa.array(means, pa.binary())], ["slice", "weights"])
+            yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int64()), pa.array(means, pa.binary())], ["slice", "learnt"])
 
         part = named.where(F.pmod("h", F.lit(rounds)) == k).repartition(shards, "h").sortWithinPartitions("h").select("text")
-        copies = part.mapInArrow(run, "slice bigint, shard bigint, tokens bigint, weights binary")
+        copies = part.mapInArrow(run, "slice bigint, shard bigint, tokens bigint, learnt binary")
         ordered = copies.repartition("slice").sortWithinPartitions("slice", "shard")
-        means = ordered.mapInArrow(merge, "slice bigint, weights binary").orderBy("slice").collect()
+        means = ordered.mapInArrow(merge, "slice bigint, learnt binary").orderBy("slice").collect()
         if means:
-            flat = np.frombuffer(b"".join(bytes(r["weights"]) for r in means), dtype=np.float32)
+            flat = start + np.frombuffer(b"".join(bytes(r["learnt"]) for r in means), dtype=np.float32)
     return flat
 
 
