@@ -98,6 +98,28 @@ def test_daily_fleet_equals_batch(spark, source):
     assert same(windows.daily_fleet(spark, out), metrics.aggregate_base(pings))
 
 
+def test_pings_count_however_late_they_arrive(spark):
+    """The third of four deliveries is 60 days older than the others; two files make a batch."""
+    src, out, ck = tempfile.mkdtemp(), tempfile.mkdtemp(), tempfile.mkdtemp()
+    for i, day in enumerate([0, 1, -60, 1]):
+        t = T0 + day * 86400
+        dd = "2024-03-07" if day == -60 else f"2024-05-0{6 + day}"
+        rows = [("C", "DE", 48.0, 9.0, "m", sign, "c", 50 + i, "E", None, None, None, t + 60 * k, dd[:4], dd[:7], dd,
+                 "escooter", f"landing/pings/{i}/feed.csv", k + 2) for k, sign in enumerate("AAB")]
+        path = os.path.join(src, f"delivery-{i}")
+        spark.createDataFrame(rows, schemas.DELIVERED_PINGS_SCHEMA).coalesce(1).write.parquet(path)
+        for name in os.listdir(path):
+            os.utime(os.path.join(path, name), (1_000_000 + i, 1_000_000 + i))
+    pings = spark.read.schema(schemas.DELIVERED_PINGS_SCHEMA).option("recursiveFileLookup", "true").parquet(src)
+    run_with_restart(lambda hook: windows.start_daily_fleet(spark, src, out, ck, on_batch=hook, files_per_batch=2))
+    assert same(windows.daily_fleet(spark, out), metrics.aggregate_base(pings))
+    run_with_restart(lambda hook: windows.start_fleet_windows(spark, src, out, ck + "-w", on_batch=hook))
+    counts = windows.fleet_windows(spark, out).selectExpr("to_date(window_start) AS day", "vehicles", "pings").collect()
+    assert sorted((str(r.day), r.vehicles, r.pings) for r in counts) == [
+        ("2024-03-07", 2, 3), ("2024-05-06", 2, 3), ("2024-05-07", 2, 6)
+    ]
+
+
 def test_trip_feed_replays_to_the_known_trips(spark, source):
     src, pings = source
     out, ck = tempfile.mkdtemp(), tempfile.mkdtemp()

@@ -1,15 +1,13 @@
-"""Event-time aggregates kept in Structured Streaming state.
+"""Event-time aggregates kept current from delivery files, however late their pings are.
 
 Fleet counts per 15-minute window and the daily fleet metrics are both built from per-vehicle
-partials: Spark's streaming aggregation keeps, per (group, sign), the ping count and the sums,
-minima and maxima of the group's values, under an event-time watermark with a lateness
-allowance (default 72 hours, so pings two days late still update their window or day).  Each
-trigger emits, in update mode, only the partials that changed; ``foreachBatch`` upserts them
-into a sink table keyed by (group, sign), partitioned by day, rewriting only the days that
-changed.  Distinct vehicles are then exact: one sink row per vehicle and group.
-
-Replaying a batch after a failure upserts the same partials again, which leaves the sink
-unchanged, and the state itself is restored from the query's checkpoint.
+partials: each micro-batch reduces its own pings to one row per (group, sign) with the ping count
+and the sums, minima and maxima of the group's values.  Partials of different batches merge, so a
+batch only adds its rows, under its day and batch id, and never reads or rewrites earlier ones.
+No watermark is needed and no late ping is dropped: a ping that arrives weeks later still counts
+in its own window and day.  Distinct vehicles are exact, since partials keep the sign.
+
+A batch replayed after a failure replaces its own partials, which leaves the result unchanged.
 """
 
 from __future__ import annotations
@@ -57,17 +55,10 @@ DAY_SINK = T.StructType(
 )
 
 
-def _events(stream: DataFrame, lateness: str) -> DataFrame:
-    staged = staging.staged_pings(stream)
-    return staged.withColumn("event_time", F.timestamp_seconds("time")).withWatermark(
-        "event_time", lateness
-    )
-
-
-def window_partials(stream: DataFrame, minutes: int = 15, lateness: str = "72 hours"):
+def window_partials(pings: DataFrame, minutes: int = 15) -> DataFrame:
     """Per (city, country, aligned UTC window, sign): the number of staged pings."""
-    w = F.window("event_time", f"{minutes} minutes")
-    g = _events(stream, lateness).groupBy("city", "country", w.alias("w"), "sign").agg(
+    w = F.window(F.timestamp_seconds("time"), f"{minutes} minutes")
+    g = staging.staged_pings(pings).groupBy("city", "country", w.alias("w"), "sign").agg(
         F.count("*").alias("pings")
     )
     start = F.unix_seconds(F.col("w.start"))
@@ -82,15 +73,9 @@ def window_partials(stream: DataFrame, minutes: int = 15, lateness: str = "72 ho
     )
 
 
-def day_partials(stream: DataFrame, lateness: str = "72 hours"):
-    """Per (city, country, day, sign): count, coordinate sums and battery sum, min and max.
-
-    The one-day event-time window lets the watermark drop a day's state once it can no longer
-    change; ``dd`` stays a key, so the groups are exactly those of the daily metrics.
-    """
-    g = _events(stream, lateness).groupBy(
-        F.window("event_time", "1 day").alias("w"), *DAY_KEYS
-    ).agg(
+def day_partials(pings: DataFrame) -> DataFrame:
+    """Per (city, country, day, sign): count, coordinate sums and battery sum, min and max."""
+    return staging.staged_pings(pings).groupBy(*DAY_KEYS).agg(
         F.count("*").alias("n"),
         F.sum(F.col("lat").cast("double")).alias("sum_lat"),
         F.sum(F.col("lng").cast("double")).alias("sum_lng"),
@@ -98,67 +83,72 @@ def day_partials(stream: DataFrame, lateness: str = "72 hours"):
         F.min("energyLevel").alias("min_energy"),
         F.max("energyLevel").alias("max_energy"),
     )
-    return g.drop("w")
 
 
-def upsert_by_day(
-    spark: SparkSession, updates: DataFrame, path: str, schema: T.StructType, keys: list[str]
-) -> None:
-    """Replace the rows of ``keys`` present in ``updates``, rewriting only their days."""
-    upd = tables.conform(updates, schema).checkpoint()
-    days = sorted(r[0] for r in upd.select("dd").distinct().collect())
-    if not days:
-        return
-    tables.create_if_absent(spark, path, schema, partitioned=True)
-    old = tables.read_table(spark, path, schema, days)
-    kept = old.join(upd.select(*keys), keys, "left_anti")
-    merged = kept.unionByName(upd).checkpoint()
-    tables.replace_days(spark, merged, path, schema, days)
+def store_partials(partials: DataFrame, path: str, schema: T.StructType, batch_id: int) -> None:
+    """Add one batch's partials, or put them in place of those an interrupted try has left."""
+    (
+        tables.conform(partials, schema)
+        .withColumn("batch", F.lit(batch_id).cast("bigint"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("dd", "batch")
+        .parquet(path)
+    )
+
 
+def read_partials(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The partials of all batches; a group can have one row of each batch that touched it."""
+    if not tables.exists(spark, path):
+        return spark.createDataFrame([], schema)
+    stored = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
+    return spark.read.schema(stored).parquet(path).drop("batch")
 
-def _start(spark, source_dir, partials, sink_path, schema, keys, checkpoint_dir, on_batch):
+
+def _start(spark, source_dir, partials, path, schema, checkpoint_dir, on_batch, files_per_batch):
     src = (
         spark.readStream.schema(schemas.DELIVERED_PINGS_SCHEMA)
-        .option("maxFilesPerTrigger", 1)
+        .option("maxFilesPerTrigger", files_per_batch)
         .option("recursiveFileLookup", "true")
         .parquet(source_dir)
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_day(spark, batch, sink_path, schema, keys)
+        store_partials(partials(batch), path, schema, batch_id)
         if on_batch is not None:
             on_batch(batch_id)
 
     return (
-        partials(src)
-        .writeStream.outputMode("update")
-        .foreachBatch(handle)
+        src.writeStream.foreachBatch(handle)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
     )
 
 
-def start_fleet_windows(spark, source_dir, root, checkpoint_dir, on_batch=None, minutes=15):
-    """Stream 15-minute fleet counts from delivery files into ``root``."""
+def start_fleet_windows(
+    spark, source_dir, root, checkpoint_dir, on_batch=None, minutes=15, files_per_batch=1
+):
+    """Stream fleet counts per window of ``minutes`` from delivery files into ``root``."""
     return _start(
-        spark, source_dir, lambda s: window_partials(s, minutes),
-        os.path.join(root, "window_partials"), WINDOW_SINK, WINDOW_KEYS, checkpoint_dir, on_batch,
+        spark, source_dir, lambda pings: window_partials(pings, minutes),
+        os.path.join(root, "window_partials"), WINDOW_SINK, checkpoint_dir, on_batch, files_per_batch,
     )
 
 
-def start_daily_fleet(spark, source_dir, root, checkpoint_dir, on_batch=None):
+def start_daily_fleet(spark, source_dir, root, checkpoint_dir, on_batch=None, files_per_batch=1):
     """Stream the daily fleet metrics from delivery files into ``root``."""
     return _start(
         spark, source_dir, day_partials, os.path.join(root, "day_partials"), DAY_SINK,
-        DAY_KEYS, checkpoint_dir, on_batch,
+        checkpoint_dir, on_batch, files_per_batch,
     )
 
 
 def fleet_windows(spark: SparkSession, root: str) -> DataFrame:
     """Vehicles and pings per city and window from the sink of :func:`start_fleet_windows`."""
-    p = tables.read_table(spark, os.path.join(root, "window_partials"), WINDOW_SINK)
-    g = p.groupBy("city", "country", "window_start_s", "window_end_s").agg(
+    p = read_partials(spark, os.path.join(root, "window_partials"), WINDOW_SINK)
+    merged = p.groupBy(*WINDOW_KEYS, "window_end_s").agg(F.sum("pings").alias("pings"))
+    g = merged.groupBy("city", "country", "window_start_s", "window_end_s").agg(
         F.count("*").alias("vehicles"), F.sum("pings").alias("pings")
     )
     return g.select(
@@ -173,8 +163,13 @@ def fleet_windows(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_fleet(spark: SparkSession, root: str) -> DataFrame:
     """The daily fleet metrics from the sink of :func:`start_daily_fleet`."""
-    p = tables.read_table(spark, os.path.join(root, "day_partials"), DAY_SINK)
-    g = p.groupBy("city", "country", "dd", "mm", "yyyy").agg(
+    p = read_partials(spark, os.path.join(root, "day_partials"), DAY_SINK)
+    merged = p.groupBy(*DAY_KEYS).agg(
+        *[F.sum(c).alias(c) for c in ("n", "sum_lat", "sum_lng", "sum_energy")],
+        F.min("min_energy").alias("min_energy"),
+        F.max("max_energy").alias("max_energy"),
+    )
+    g = merged.groupBy("city", "country", "dd", "mm", "yyyy").agg(
         F.count("*").cast("int").alias("vehicles_num"),
         F.sum("n").alias("_n"),
         F.sum("sum_lat").alias("_slat"),
