@@ -135,3 +135,27 @@ def test_trip_feed_replays_to_the_known_trips(spark, source):
         upto = pings.where(file_day_of() <= day)
         assert known == {tuple(r) for r in trips.extract_trips(upto).select(*trip_feed.CHANGED).collect()}
     assert {r.delivery_day for r in trip_feed.read(spark, out, "2024-05-08").collect()} == {"2024-05-08"}
+
+
+def test_landed_lines_keep_their_numbers_when_a_file_is_read_in_parts(spark):
+    """Made-up lines; parts of 40 bytes, so that several tasks read each file."""
+    src = tempfile.mkdtemp()
+    texts = {"a": "\ufeffhead\r\n\n" + "\n".join("x" * (i % 23) for i in range(200)) + "\n", "b": "one\n\ntwo"}
+    for name, text in texts.items():
+        with open(os.path.join(src, name), "w", encoding="utf-8", newline="") as out:
+            out.write(text)
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "40")
+    try:
+        read = spark.read.option("lineSep", "\n").text(src).select(
+            F.col("_metadata.file_name").alias("file"), F.col("_metadata.file_block_start").alias("block"), "value",
+            F.monotonically_increasing_id().alias("place"),
+        )
+        got = deliveries.number_lines(read.checkpoint()).collect()
+    finally:
+        spark.conf.set(setting, before)
+    for name, text in texts.items():
+        lines = {r.line_no: r.value for r in got if r.file == name}
+        want = text.removeprefix("\ufeff").removesuffix("\n").split("\n")
+        assert [lines[i + 1].removeprefix("\ufeff") for i in range(len(want))] == want and len(lines) == len(want)

@@ -48,6 +48,13 @@ def folder_day(col: str = "file_path") -> Column:
     return F.regexp_extract(F.col(col), r"landing/pings/(\d{4}-\d{2}-\d{2})/", 1)
 
 
+def _csv_fields(col: str) -> Column:
+    """The number of comma-separated fields; only lines with quotes need the slow pattern."""
+    text = F.col(col)
+    commas = F.length(text) - F.length(F.replace(text, F.lit(","), F.lit("")))
+    return F.when(text.contains('"'), F.size(F.split(text, CSV_COMMA, -1))).otherwise(commas + 1)
+
+
 def _field(i: int) -> Column:
     """The i-th (0-based) split field, null when the line has fewer fields."""
     return F.try_element_at(F.col("_raw"), F.lit(i + 1))
@@ -66,7 +73,7 @@ def parse_ping_lines(lines: DataFrame, day: Column | None = None) -> DataFrame:
     df = df.select(
         "file_path",
         "line_no",
-        F.size(F.split(F.col("text"), CSV_COMMA, -1)).alias("_n"),
+        _csv_fields("text").alias("_n"),
         F.from_csv(F.col("text"), as_text, CSV_OPTIONS).alias("_f"),
     ).select("file_path", "line_no", "_n", "_f.*")
     numeric_ok = []
