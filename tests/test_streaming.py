@@ -159,3 +159,12 @@ def test_landed_lines_keep_their_numbers_when_a_file_is_read_in_parts(spark):
         lines = {r.line_no: r.value for r in got if r.file == name}
         want = text.removeprefix("\ufeff").removesuffix("\n").split("\n")
         assert [lines[i + 1].removeprefix("\ufeff") for i in range(len(want))] == want and len(lines) == len(want)
+
+
+def test_day_tails_grow_by_the_new_pings_only(spark):
+    """A late ping leaves the tail of its day, a later one takes its place (made-up pings)."""
+    rows = "sign string, time int, energyLevel int, lat float, lng float, dd string"
+    known = spark.createDataFrame([("A", (50, 9, 1.0, 1.0), "d1"), ("B", (50, 9, 1.0, 1.0), "d1")], deliveries.DAY_TAILS_SCHEMA)
+    new = spark.createDataFrame([("A", 40, 8, 1.0, 1.0, "d1"), ("B", 60, 7, 1.0, 1.0, "d1"), ("A", 10, 6, 1.0, 1.0, "d2")], rows)
+    tails = {(r.sign, r.dd): r.last.time for r in deliveries.vehicle_day_tails(known, new).collect()}
+    assert tails == {("A", "d1"): 50, ("B", "d1"): 60, ("A", "d2"): 10}
