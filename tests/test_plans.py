@@ -4,6 +4,7 @@ import os
 import tempfile
 
 from velotrace import schemas
+from velotrace.operators import reports
 from velotrace.plans import refresh, trip_jobs
 from velotrace.sources import tables
 
@@ -41,3 +42,11 @@ def test_day_reads_are_partition_pruned(spark, sf0001):
 def test_weather_join_is_broadcast(spark, sf0001):
     text = final_plan(trip_jobs.trips_with_weather(spark, sf0001))
     assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
+
+
+def test_rows_are_dealt_before_copies_are_compared(spark, sf001):
+    """No aggregation runs over whole input splits, whose rows it would hold in memory."""
+    pings = tables.read_delivered_pings(spark, sf001)
+    for df in (reports.dedup_pings(pings),):
+        plan = plan_text(df)
+        assert "Aggregate" not in plan[plan.index("Exchange"):] and plan.count("Exchange") == 1
