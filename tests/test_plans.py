@@ -4,7 +4,7 @@ import os
 import tempfile
 
 from velotrace import schemas
-from velotrace.operators import reports
+from velotrace.operators import reports, upsert
 from velotrace.plans import refresh, trip_jobs
 from velotrace.sources import tables
 
@@ -47,6 +47,6 @@ def test_weather_join_is_broadcast(spark, sf0001):
 def test_rows_are_dealt_before_copies_are_compared(spark, sf001):
     """No aggregation runs over whole input splits, whose rows it would hold in memory."""
     pings = tables.read_delivered_pings(spark, sf001)
-    for df in (reports.dedup_pings(pings),):
+    for df in (reports.dedup_pings(pings), upsert.latest_readings(pings)):
         plan = plan_text(df)
         assert "Aggregate" not in plan[plan.index("Exchange"):] and plan.count("Exchange") == 1

@@ -58,11 +58,15 @@ def merge_vehicle_state(spark: SparkSession, path: str, pings: DataFrame) -> Non
 
 
 def latest_readings(pings: DataFrame) -> DataFrame:
-    """One row per (sign, time): the row of the latest delivery (largest file, then line)."""
+    """One row per (sign, time): the row of the latest delivery (largest file, then line).
+
+    Few keys repeat, so rows are dealt by key first: sorting whole input splits would take much
+    memory and leave no fewer rows to shuffle.
+    """
     cols = schemas.DELIVERED_PING_COLUMNS
     rest = [c for c in cols if c not in ("src_file", "src_line")]
     key = F.struct("src_file", "src_line", *rest)
-    g = pings.groupBy("sign", "time").agg(F.max(key).alias("_w"))
+    g = pings.repartition("sign", "time").groupBy("sign", "time").agg(F.max(key).alias("_w"))
     return g.select(*[F.col(f"_w.{c}").alias(c) if c not in ("sign", "time") else F.col(c)
                       for c in cols])
 
