@@ -4,9 +4,10 @@ import os
 import tempfile
 
 from velotrace import schemas
-from velotrace.operators import reports, upsert
+from velotrace.operators import reports, staging, upsert
 from velotrace.plans import refresh, trip_jobs
 from velotrace.sources import tables
+from velotrace.streaming import trip_feed
 
 
 def plan_text(df) -> str:
@@ -50,3 +51,9 @@ def test_rows_are_dealt_before_copies_are_compared(spark, sf001):
     for df in (reports.dedup_pings(pings), upsert.latest_readings(pings)):
         plan = plan_text(df)
         assert "Aggregate" not in plan[plan.index("Exchange"):] and plan.count("Exchange") == 1
+
+
+def test_trip_feed_derives_each_side_once(spark, sf001):
+    """Trips before and after a delivery: two lookups of previous pings, not two for each kind of change."""
+    pings = staging.staged_pings(tables.read_delivered_pings(spark, sf001)).withColumn("delivery_day", refresh.file_day_of())
+    assert plan_text(trip_feed.trip_changes(pings, "2024-05-08")).count("Window [lag(_cur") == 2
