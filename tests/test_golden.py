@@ -234,3 +234,38 @@ def test_shared_sign_is_split_by_plate_code(spark):
     summary = {r["device"]: r for r in devices.device_summary(df).collect()}
     assert summary["XX/P1"]["pings"] == 21 and summary["XX/P1"]["fast_moves_share_device"] == 0
     assert summary["XX/P2"]["fast_moves_share_shared"] > 0.9
+
+
+def test_pings_without_code_go_to_the_nearest_device(spark):
+    """As a comparison with all devices finds it, near and far, at the date line and at the pole; all positions made up."""
+    import math
+
+    from velotrace.operators import devices
+
+    def metres(a, b):
+        p, q = math.radians(a[0]), math.radians(b[0])
+        h = math.sin((q - p) / 2) ** 2 + math.cos(p) * math.cos(q) * math.sin(math.radians(b[1] - a[1]) / 2) ** 2
+        return 2 * 6371000 * math.asin(min(1, math.sqrt(h)))
+
+    rnd = random.Random(3)
+    places = [(48.7, 9.0), (48.7, 9.0), (0.0, 179.99), (0.0, -179.99), (89.98, 20.0)]
+
+    def near(place):
+        return max(-90.0, min(90.0, place[0] + rnd.uniform(-0.03, 0.03))), max(-180.0, min(180.0, place[1] + rnd.uniform(-0.03, 0.03)))
+
+    def row(pos, code, second, line):
+        return ("C", "DE", *pos, "m", "XX", code, 50, "E", None, None, None, T0 + second, "2021", "2021-03", "2021-03-01", None, "f", line)
+
+    homes = {f"P{i}": near(places[i % 5]) for i in range(60)}
+    rows = [row(pos, code, 1, i) for i, (code, pos) in enumerate(homes.items())]
+    rows += [row(near(rnd.choice([*places, (48.9, 9.3)])), None, rnd.choice([2, 7200]), 100 + i) for i in range(200)]
+    df = spark.createDataFrame(rows, schemas.DELIVERED_PINGS_SCHEMA)
+    split = devices.split_devices(df)
+    got = split.where("code is null").collect()
+    assert len(got) == 200 and {r["assigned"] for r in got} == {"hour", "day"}
+    at = {r["code"]: (r["lat"], r["lng"]) for r in df.where("code is not null").collect()}
+    for r in got:
+        here = (r["lat"], r["lng"])
+        assert metres(here, at[r["device"][3:]]) <= min(metres(here, pos) for pos in at.values()) + 1e-3
+    # Candidates are compared within a row, not as one row for each ping and device.
+    assert "min(struct" not in split._jdf.queryExecution().optimizedPlan().toString()

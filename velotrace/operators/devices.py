@@ -8,17 +8,20 @@ given to the device whose mean position in the same sign, day and UTC hour lies
 that hour's devices are candidates), or over the whole day when the hour has none.
 
 The split is a handful of aggregations and joins keyed by sign, day and hour, so the hot sign
-is spread over many groups.  Trips are then derived per device with the usual rules.
+is spread over many groups.  A ping without a code meets the centres around it as one array, so
+pairs of pings and devices are never rows.  Trips are then derived per device with the usual rules.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from velotrace.functions import haversine_m, hour_of_day
 from velotrace.operators.trips import extract_trips, with_deltas
 
+CELL_DEGREES = 0.01
+
 
 def shared_signs(staged: DataFrame) -> DataFrame:
     """Signs whose pings carry more than one distinct plate code, with that number."""
@@ -30,8 +33,45 @@ def shared_signs(staged: DataFrame) -> DataFrame:
     )
 
 
+def _closest(centres: str) -> Column:
+    """The centre nearest to a ping, as (metres, device)."""
+    return F.array_min(
+        F.transform(centres, lambda c: F.struct(haversine_m("lat", "lng", c["lat"], c["lng"]).alias("m"), c["device"].alias("device")))
+    )
+
+
+def _sure_metres() -> Column:
+    """No centre outside a ping's own and the eight neighbouring cells is as near as this; null where cells can't tell."""
+    lat = F.least(F.abs("lat").cast("double") + 2 * CELL_DEGREES, F.lit(90.0))
+    width = haversine_m(lat, F.lit(0.0), lat, F.lit(CELL_DEGREES))
+    return F.when((F.abs("lat") <= 90) & (F.abs("lng") <= 180 - 2 * CELL_DEGREES), 0.999 * width)
+
+
+def fill_nearest(pings: DataFrame, coded: DataFrame, keys: list[str]) -> DataFrame:
+    """Give pings without a ``device`` the one whose mean position within ``keys`` lies nearest, if there is any.
+
+    Most find it among the centres of the cells around them; only the others are compared with all centres.
+    """
+    def cell(col: str) -> Column:
+        return F.floor(F.col(col).cast("double") / CELL_DEGREES)
+
+    centres = coded.groupBy(*keys, "device").agg(F.avg("lat").alias("lat"), F.avg("lng").alias("lng"))
+    centres = centres.select(*keys, cell("lat").alias("_y"), cell("lng").alias("_x"), F.struct("lat", "lng", "device").alias("_c"))
+    around = centres
+    for c in ("_y", "_x"):
+        around = around.withColumn(c, F.explode(F.sequence(F.col(c) - 1, F.col(c) + 1)))
+    near = around.groupBy(*keys, "_y", "_x").agg(F.collect_list("_c").alias("_near"))
+    every = centres.groupBy(*keys).agg(F.collect_list("_c").alias("_every"))
+
+    rows = pings.withColumn("_y", cell("lat")).withColumn("_x", cell("lng")).join(near, [*keys, "_y", "_x"], "left")
+    rows = rows.withColumn("_best", F.when(F.col("device").isNull(), _closest("_near"))).drop("_near", "_y", "_x")
+    sure = F.when(F.col("_best.m") < _sure_metres(), F.col("_best.device"))
+    rows = rows.withColumn("device", F.coalesce("device", sure)).drop("_best").join(every, keys, "left")
+    return rows.withColumn("device", F.coalesce("device", _closest("_every")["device"])).drop("_every")
+
+
 def split_devices(staged: DataFrame) -> DataFrame:
-    """Staged delivered pings (with ``src_file`` and ``src_line``) with ``device``: the sign itself, or sign/code for a shared sign.
+    """Staged pings with ``device``: the sign itself, or sign/code for a shared sign.
 
     Adds ``assigned`` ('code', 'hour', 'day' or 'own') telling how the device was chosen.
     """
@@ -44,26 +84,13 @@ def split_devices(staged: DataFrame) -> DataFrame:
     coded = sp.where(F.col("code").isNotNull()).withColumn(
         "device", F.concat_ws("/", "sign", "code")
     ).withColumn("assigned", F.lit("code"))
-    # Delivered rows are identified by their file and line (copies share them and are equal).
-    loose = sp.where(F.col("code").isNull()).withColumn("_id", F.struct("src_file", "src_line"))
-
-    def centres(keys):
-        return coded.groupBy("sign", *keys, "device").agg(
-            F.avg("lat").alias("_clat"), F.avg("lng").alias("_clng")
-        )
-
-    def nearest(cands: DataFrame, label: str) -> DataFrame:
-        d = haversine_m("lat", "lng", "_clat", "_clng")
-        best = cands.groupBy("_id").agg(F.min(F.struct(d.alias("m"), F.col("device"))).alias("_b"))
-        return best.select("_id", F.col("_b.device").alias("device"), F.lit(label).alias("assigned"))
-
-    by_hour = nearest(loose.join(centres(["dd", "hour"]), ["sign", "dd", "hour"]), "hour")
-    rest = loose.join(by_hour.select("_id"), "_id", "left_anti")
-    by_day = nearest(rest.join(centres(["dd"]), ["sign", "dd"]), "day")
-    chosen = by_hour.unionByName(by_day)
-    loose = loose.join(chosen, "_id", "left").withColumn(
-        "device", F.coalesce("device", F.col("sign"))
-    ).withColumn("assigned", F.coalesce("assigned", F.lit("none")))
+    loose = sp.where(F.col("code").isNull()).withColumn("device", F.lit(None).cast("string"))
+    loose = fill_nearest(loose, coded, ["sign", "dd", "hour"]).withColumn(
+        "assigned", F.when(F.col("device").isNotNull(), "hour")
+    )
+    loose = fill_nearest(loose, coded, ["sign", "dd"]).withColumn(
+        "assigned", F.coalesce("assigned", F.when(F.col("device").isNotNull(), "day"), F.lit("none"))
+    ).withColumn("device", F.coalesce("device", "sign"))
     cols = [c for c in own.columns if c not in ("_shared",)]
     return own.select(*cols).unionByName(coded.select(*cols)).unionByName(loose.select(*cols))
 
