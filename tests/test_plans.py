@@ -57,3 +57,16 @@ def test_trip_feed_derives_each_side_once(spark, sf001):
     """Trips before and after a delivery: two lookups of previous pings, not two for each kind of change."""
     pings = staging.staged_pings(tables.read_delivered_pings(spark, sf001)).withColumn("delivery_day", refresh.file_day_of())
     assert plan_text(trip_feed.trip_changes(pings, "2024-05-08")).count("Window [lag(_cur") == 2
+
+
+def test_days_are_written_without_sorting_all_rows(spark):
+    """Rows of three days in one split: each goes to its day's file as it comes."""
+    path = tempfile.mkdtemp(prefix="days-")
+    rows = spark.range(30).selectExpr("id", "concat('2024-05-0', 1 + id % 3) AS dd").coalesce(1)
+    days = ["2024-05-01", "2024-05-02", "2024-05-03"]
+    tables.replace_days(spark, rows, path, rows.schema, days)
+    runs = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plans = [runs.apply(i).physicalPlanDescription() for i in range(runs.size())]
+    written = [p for p in plans if "InsertIntoHadoopFsRelationCommand" in p and path in p and "Range" in p]
+    assert len(written) == 1 and "Sort" not in written[0]
+    assert {r.id: r.dd for r in tables.read_table(spark, path, rows.schema).collect()} == {i: days[i % 3] for i in range(30)}
