@@ -45,7 +45,8 @@ def erase_vehicle(
         replace("ping_quarantine", kept, schemas.PING_QUARANTINE_SCHEMA, rejected_days)
     if days:
         wh.mark(PER_DAY_ORDER, days, "start")
-        pings = stored(spark, wh.read("ping_staging", days).where(others), "kept-pings")
+        # Not stored apart: a day's old files stay until its new ones are complete.
+        pings = wh.read("ping_staging", days).where(others)
         if normalize_energy:
             derived = trips.extract_trips_normalised(pings, rules).withColumn("reason", trips.trip_quarantine_reason())
         else:
