@@ -14,12 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velotrace import schemas
-from velotrace.sources import tables
-
-# Values keep their line breaks, so a file is read by one task; a large delivery comes as many files.
-PING_CSV_OPTIONS = {
-    "header": "true", "sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE", "multiLine": "true", "lineSep": "\n",
-}
+from velotrace.sources import records, tables
 
 
 def render(template: str, day: str) -> str:
@@ -39,7 +34,7 @@ def read_dated_pings(spark: SparkSession, root: str, days: list[str], template:
     for day in sorted(set(days)):
         path = os.path.join(root, render(template, day))
         if tables.exists(spark, path):
-            rows = spark.read.schema(text).options(**PING_CSV_OPTIONS).csv(path)
+            rows = records.read_csv(spark, path, text)
             rows = tables.by_position(rows, schemas.PING_STAGING_SCHEMA).withColumn("day", F.lit(day))
             every = rows if every is None else every.unionByName(rows)
     return every
